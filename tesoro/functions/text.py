@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from collections.abc import Sequence
 
@@ -10,6 +11,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark import cloudpickle
+
+# Ship this module's code with the UDF, so Python workers need not import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SPACES = re.compile(r"\s+")
 
