@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 from pyspark import cloudpickle
 
 # Ship this module's code with the UDF, so Python workers need not import the package.
@@ -26,7 +27,7 @@ def normalize_name_value(s: str | None) -> str | None:
     return _SPACES.sub(" ", unicodedata.normalize("NFC", s).casefold().strip())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def normalize_name(names: pd.Series) -> pd.Series:
     """Arrow-batched name normalisation (Spark has no Unicode normal forms)."""
     return names.map(normalize_name_value, na_action="ignore")
