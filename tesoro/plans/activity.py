@@ -127,7 +127,7 @@ def branch_type_performance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 BRANCH_TYPE_PERFORMANCE_SQL = f"""
-WITH b AS (SELECT branch_id, arg_min(branch_type, branch_name) AS bt, arg_min(region, branch_name) AS region
+WITH b AS (SELECT branch_id, arg_min_null(branch_type, branch_name) AS bt, arg_min_null(region, branch_name) AS region
            FROM dim_sucursales GROUP BY branch_id),
 t AS ({DISTINCT_TX_SQL})
 SELECT CASE lower(bt) WHEN 'sucursal' THEN 'Sucursal' WHEN 'agencia' THEN 'Agencia'
@@ -180,8 +180,8 @@ def first_active_customers(spark: SparkSession, base_dir: str, n: int = 600) ->
 
 FIRST_ACTIVE_CUSTOMERS_SQL = """
 WITH f AS (
-  SELECT customer_id, arg_min(transaction_date, (transaction_date IS NULL, transaction_date, transaction_id)) AS first_date,
-    arg_min(transaction_id, (transaction_date IS NULL, transaction_date, transaction_id)) AS first_transaction_id
+  SELECT customer_id, arg_min_null(transaction_date, (transaction_date IS NULL, transaction_date, transaction_id)) AS first_date,
+    arg_min_null(transaction_id, (transaction_date IS NULL, transaction_date, transaction_id)) AS first_transaction_id
   FROM fact_transacciones WHERE customer_id IS NOT NULL GROUP BY customer_id),
 r AS (SELECT *, row_number() OVER (ORDER BY first_date NULLS LAST, first_transaction_id NULLS LAST, customer_id) AS rank FROM f)
 SELECT CAST(rank AS BIGINT) AS rank, customer_id, first_date, first_transaction_id FROM r WHERE rank <= 600

@@ -114,7 +114,7 @@ def risk_aging(spark: SparkSession, base_dir: str) -> DataFrame:
 
 RISK_AGING_SQL = """
 WITH c AS (
-  SELECT customer_id, arg_min(risk_profile, (acquisition_date, customer_name)) AS risk_profile
+  SELECT customer_id, arg_min_null(risk_profile, (acquisition_date, customer_name)) AS risk_profile
   FROM dim_clientes GROUP BY customer_id),
 l AS (
   SELECT COALESCE(c.risk_profile, 'B') AS risk_profile, CAST(l.outstanding_balance AS DECIMAL(18,2)) AS bal,
