@@ -26,7 +26,7 @@ AMOUNT_TOLERANCE = 0.005
 def validate_movements(core: DataFrame) -> DataFrame:
     """Flag extract rows that break its rules; exact repeats after the first copy fail ``replay``.
 
-    ``core`` must carry the row id of ``read_table(..., with_row_id=True)``,
+    ``core`` must carry the row id of ``read_table(..., row_ids=True)``,
     which fixes which copy of a repeated row came first.
     """
     c = F.col
@@ -51,7 +51,7 @@ def validate_movements(core: DataFrame) -> DataFrame:
 
 def validate_core_extract(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Validate posting batches on arrival; failing rows go to a quarantine table, valid rows pass on."""
-    checked = validate_movements(read_table(spark, base_dir, "core_movimientos", with_row_id=True))
+    checked = validate_movements(read_table(spark, base_dir, "core_movimientos", row_ids=True))
     if quarantine_dir is not None:
         checked.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_dir)
     return checked

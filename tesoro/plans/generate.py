@@ -90,7 +90,7 @@ FROM (SELECT DISTINCT customer_id FROM dim_clientes WHERE customer_id IS NOT NUL
 
 def sample_exact(spark: SparkSession, base_dir: str, n: int = 1000, seed: int = SEED) -> DataFrame:
     """Exactly min(n, eligible) approved transactions, without replacement and repeatable for a seed."""
-    tx = read_table(spark, base_dir, "fact_transacciones", with_row_id=True)
+    tx = read_table(spark, base_dir, "fact_transacciones", row_ids=True)
     return sample_rows(tx, n, seed, ROW_ID, "sample_exact", F.col("status") == "Aprobada").drop(ROW_ID)
 
 

@@ -22,7 +22,7 @@ from ..functions.text import canonical_form
 from ..operators.broadcast import bounded_broadcast
 from ..session import fresh_dir
 from ..sources.ingest import read_fitting
-from ..sources.tables import ROW_ID, SCHEMAS, read_table, row_order, table_path
+from ..sources.tables import ROW_ID, SCHEMAS, read_table, row_order, table_path, with_row_id
 
 TX_COLUMNS = SCHEMAS["fact_transacciones"].fieldNames()
 
@@ -278,10 +278,10 @@ def refresh_gold(spark: SparkSession, transactions: DataFrame, customers: DataFr
                                     .where(F.col("transaction_date").isNotNull())
                                     .select(month_start("transaction_date").alias("month")))
     months = months.distinct().checkpoint()
-    scoped = transactions.withColumn("_m", month_start("transaction_date")).join(
+    scoped = with_row_id(transactions).withColumn("_m", month_start("transaction_date")).join(
         F.broadcast(months.withColumnRenamed("month", "_m")), "_m", "left_semi").drop("_m")
     clean_tx = _clean(silver_transactions(scoped, customers))
-    clean_customers = _clean(silver_customers(customers))
+    clean_customers = _clean(silver_customers(with_row_id(customers)))
     write_gold(gold_activity(clean_tx, clean_customers), gold_dir)
     return read_gold(spark, gold_dir)
 

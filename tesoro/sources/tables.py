@@ -54,19 +54,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, with_row_id: bool = False) -> DataFrame:
-    """Scan one table. With ``with_row_id`` each row gets a stable identity.
+def read_table(spark: SparkSession, base_dir: str, name: str, row_ids: bool = False) -> DataFrame:
+    """Scan one table. With ``row_ids`` each row gets a stable identity.
 
     The identity is ``file name#row index in the file``. It tells exact repeated
     rows apart and does not depend on how the scan is split into partitions.
     """
     df = spark.read.parquet(table_path(base_dir, name))
-    if not with_row_id:
-        return df
-    cols = [F.col(c) for c in df.columns]
+    return with_row_id(df) if row_ids else df
+
+
+def with_row_id(scan: DataFrame) -> DataFrame:
+    """Add ``_row_id`` (file name#row index) to a DataFrame read directly from Parquet files."""
+    if ROW_ID in scan.columns:
+        return scan
     rid = F.concat(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1), F.lit("#"),
                    F.col("_metadata.row_index").cast("string"))
-    return df.select(*cols, rid.alias(ROW_ID))
+    return scan.select(*[F.col(c) for c in scan.columns], rid.alias(ROW_ID))
 
 
 def row_order(rid_col: str = ROW_ID):
