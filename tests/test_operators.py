@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from tesoro.operators.auc import grouped_auc
 from tesoro.operators.components import connected_labels
 from tesoro.operators.knn import nearest_neighbours
@@ -93,4 +91,3 @@ def test_grouped_auc_matches_pairs(spark):
         u = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
         assert abs(got[g] - u / (len(pos) * len(neg))) < 1e-12
     assert got["c"] is None
-    del F
