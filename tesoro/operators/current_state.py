@@ -50,24 +50,34 @@ def _state_exists(spark: SparkSession, state_dir: str) -> bool:
 
 
 def merge_into_state(spark: SparkSession, movements: DataFrame, state_dir: str) -> DataFrame:
-    """Merge postings into the state table; returns the posting days that were rewritten."""
-    incoming = latest_versions(movements).select(*STATE_COLUMNS).checkpoint()
-    days = incoming.select("posting_day").distinct()
-    if _state_exists(spark, state_dir):
-        existing = spark.read.parquet(state_dir).select(*STATE_COLUMNS)
-        moved_from = existing.join(incoming.select("transaction_id"), "transaction_id", "left_semi").select(
-            "posting_day")
-        days = days.unionByName(moved_from).distinct().checkpoint()
-        old = existing.join(F.broadcast(days), "posting_day", "left_semi")
-        merged = old.unionByName(incoming)
-        winners = merged.groupBy("transaction_id").agg(F.max(F.struct(
-            "last_movement_seq", *[c for c in STATE_COLUMNS if c not in ("transaction_id", "last_movement_seq")]))
-            .alias("_v"))
-        incoming = winners.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in STATE_COLUMNS[1:]])
-        incoming = incoming.checkpoint()
-    (incoming.repartition("posting_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("posting_day").parquet(state_dir))
-    return days
+    """Merge postings into the state table; returns the posting days that were rewritten.
+
+    The days a merge rewrites are the posting days of the incoming versions
+    and the days where those transactions were stored before. The returned
+    day list is checkpointed, so it stays valid after the state has changed.
+    """
+    incoming = latest_versions(movements).select(*STATE_COLUMNS).persist()
+    try:
+        days = incoming.select("posting_day").distinct()
+        merged = incoming
+        if _state_exists(spark, state_dir):
+            existing = spark.read.parquet(state_dir).select(*STATE_COLUMNS)
+            moved_from = existing.join(incoming.select("transaction_id"), "transaction_id", "left_semi").select(
+                "posting_day")
+            days = days.unionByName(moved_from).distinct()
+            days = days.checkpoint()
+            old = existing.join(F.broadcast(days), "posting_day", "left_semi")
+            winners = old.unionByName(incoming).groupBy("transaction_id").agg(F.max(F.struct(
+                "last_movement_seq", *[c for c in STATE_COLUMNS if c not in ("transaction_id", "last_movement_seq")]))
+                .alias("_v"))
+            merged = winners.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in STATE_COLUMNS[1:]])
+        else:
+            days = days.checkpoint()
+        (merged.repartition("posting_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("posting_day").parquet(state_dir))
+        return days
+    finally:
+        incoming.unpersist()
 
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:

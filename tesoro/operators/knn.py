@@ -57,7 +57,7 @@ def nearest_neighbours(points: DataFrame, id_col: str, lat: str, lon: str, k: in
         if not final:
             reach = 2 * radius * math.asin(min(1.0, cell / 2)) * (1 - 1e-9)
             cand = cand.where(F.col("_d") <= reach)
-        cand = cand.select("_id", "_nid", "_d").checkpoint()
+        cand = cand.select("_id", "_nid", "_d")
         found = cand.groupBy("_id").agg(F.count(F.lit(1)).alias("_n"))
         done = queries.select("_id") if final else found.where(F.col("_n") >= k).select("_id")
         w = Window.partitionBy("_id").orderBy(F.col("_d"), F.col("_nid"))
@@ -69,7 +69,7 @@ def nearest_neighbours(points: DataFrame, id_col: str, lat: str, lon: str, k: in
         queries = queries.join(done, "_id", "left_anti").checkpoint()
         if queries.limit(1).count() == 0:
             break
-        cell *= 2
+        cell *= 4
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -109,7 +109,7 @@ def merge_core_batches(spark: SparkSession, movements: DataFrame, state_dir: str
 
 
 def merge_core_movements(spark: SparkSession, base_dir: str, state_dir: str | None = None,
-                         batches_per_merge: int = 16) -> DataFrame:
+                         batches_per_merge: int = 48) -> DataFrame:
     """Upsert the extract's batches into a current-state table, one row per live transaction."""
     work_root(spark)
     movements = read_table(spark, base_dir, "core_movimientos")
