@@ -36,12 +36,12 @@ def normalize_name(names: pd.Series) -> pd.Series:
 def canonical_form(c, domain: Sequence[str]) -> Column:
     """The domain value canonically equal (Unicode NFC/NFD alike) to the value, else the value.
 
-    Uses Spark's ICU ``UNICODE`` collation, so it stays in the JVM.
+    Values already in the domain take the binary fast path; only the others are
+    compared with Spark's ICU ``UNICODE`` collation. Both stay in the JVM.
     """
     x = c if isinstance(c, Column) else F.col(c)
     xc = F.collate(x, "UNICODE")
-    expr = None
+    expr = F.when(x.isin(*domain), x)
     for v in domain:
-        cond = xc == F.lit(v)
-        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
+        expr = expr.when(xc == F.lit(v), F.lit(v))
     return expr.otherwise(x)

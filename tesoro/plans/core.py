@@ -12,7 +12,7 @@ from ..functions.dates import lit_date, utc_date, yyyymmdd
 from ..functions.money import money_sum
 from ..operators.current_state import OUTPUT_COLUMNS, current_state, merge_into_state, read_state
 from ..session import fresh_dir, work_root
-from ..sources.tables import ROW_ID, SCHEMAS, read_table, row_order
+from ..sources.tables import ROW_ID, SCHEMAS, read_table
 
 CORE_COLUMNS = SCHEMAS["core_movimientos"].fieldNames()
 REQUIRED = ["movement_seq", "transaction_id", "customer_id", "posting_ts", "amount", "status", "op", "batch_id",
@@ -26,14 +26,15 @@ AMOUNT_TOLERANCE = 0.005
 def validate_movements(core: DataFrame) -> DataFrame:
     """Flag extract rows that break its rules; exact repeats after the first copy fail ``replay``.
 
-    ``core`` must carry the row id of ``read_table(..., row_ids=True)``,
-    which fixes which copy of a repeated row came first.
+    ``core`` must carry the row id of ``read_table(..., row_ids=True)``; the
+    copy with the smallest row id passes. Copies are identical, so which one
+    passes does not change the output.
     """
     c = F.col
-    first = core.groupBy(*CORE_COLUMNS).agg(F.min(row_order()).alias("_first"))
+    first = core.groupBy(*CORE_COLUMNS).agg(F.min(ROW_ID).alias("_first"))
     first = first.select(*[F.col(k).alias(f"_f_{k}") for k in CORE_COLUMNS], "_first")
     joined = core.join(first, [F.col(k).eqNullSafe(F.col(f"_f_{k}")) for k in CORE_COLUMNS]).select(
-        *CORE_COLUMNS, row_order().alias("_me"), "_first")
+        *CORE_COLUMNS, F.col(ROW_ID).alias("_me"), "_first")
     rules = [
         ("missing_field", F.greatest(*[c(k).isNull() for k in REQUIRED])),
         ("bad_op", ~c("op").isin(*VALID_OPS)),

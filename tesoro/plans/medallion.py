@@ -22,7 +22,7 @@ from ..functions.text import canonical_form
 from ..operators.broadcast import bounded_broadcast
 from ..session import fresh_dir
 from ..sources.ingest import read_fitting
-from ..sources.tables import ROW_ID, SCHEMAS, read_table, row_order, table_path, with_row_id
+from ..sources.tables import ROW_ID, SCHEMAS, read_table, table_path, with_row_id
 
 TX_COLUMNS = SCHEMAS["fact_transacciones"].fieldNames()
 
@@ -64,7 +64,7 @@ def _failed_list(rules: list[tuple[str, Column]]) -> Column:
 
 def _keep_one(df: DataFrame, keys: list[str], order: list[Column], passing: Column, rule: str) -> DataFrame:
     """Add ``_dup``: among passing rows sharing ``keys``, all but the smallest by ``order`` fail ``rule``."""
-    ranked = df.withColumn("_ord", F.struct(*order, row_order().alias("_rid")))
+    ranked = df.withColumn("_ord", F.struct(*order, F.col(ROW_ID).alias("_rid")))
     winners = (ranked.where(passing).groupBy(*keys).agg(F.min("_ord").alias("_win"))
                .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_win"))
     cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
@@ -171,11 +171,21 @@ def silver_kpis(kpis: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def write_silver(result: DataFrame, silver_dir: str, quarantine_dir: str) -> DataFrame:
-    """Write clean rows as the silver table and quarantined rows with their rules; both fully replaced."""
-    result = result.checkpoint()
-    result.where(~F.col("quarantined")).drop("quarantined", "failed_rules").write.mode("overwrite").parquet(silver_dir)
-    result.where(F.col("quarantined")).write.mode("overwrite").parquet(quarantine_dir)
-    return result
+    """Write clean rows as the silver table and quarantined rows with their rules; both fully replaced.
+
+    Returns every row, read back from the two written tables.
+    """
+    columns = [c for c in result.columns if c not in ("quarantined", "failed_rules")]
+    result = result.persist()
+    try:
+        result.where(~F.col("quarantined")).select(*columns).write.mode("overwrite").parquet(silver_dir)
+        result.where(F.col("quarantined")).write.mode("overwrite").parquet(quarantine_dir)
+    finally:
+        result.unpersist()
+    spark = result.sparkSession
+    clean = spark.read.parquet(silver_dir).select(*columns, F.lit(False).alias("quarantined"),
+                                                  F.array().cast("array<string>").alias("failed_rules"))
+    return clean.unionByName(spark.read.parquet(quarantine_dir).select(*columns, "quarantined", "failed_rules"))
 
 
 def _silver_job(spark: SparkSession, name: str, result: DataFrame, out_dir: str | None) -> DataFrame:
