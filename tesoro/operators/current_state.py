@@ -33,9 +33,19 @@ def latest_versions(movements: DataFrame) -> DataFrame:
                     utc_date("_v.posting_ts").alias("posting_day"))
 
 
-def current_state(movements: DataFrame) -> DataFrame:
-    """The live transactions: latest versions that are not reversals."""
-    return latest_versions(movements).where(F.col("op") != "D").select(*OUTPUT_COLUMNS, "posting_day")
+def current_state(movements: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """The live transactions: latest versions that are not reversals.
+
+    With ``fields`` only those version fields are carried, so the scan reads
+    only the columns a caller needs.
+    """
+    if fields is None:
+        return latest_versions(movements).where(F.col("op") != "D").select(*OUTPUT_COLUMNS, "posting_day")
+    keep = list(dict.fromkeys(["posting_ts", "op", *fields]))
+    v = movements.groupBy("transaction_id").agg(F.max(F.struct("movement_seq", *keep)).alias("_v"))
+    live = v.where(F.col("_v.op") != "D")
+    return live.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in fields],
+                       utc_date("_v.posting_ts").alias("posting_day"))
 
 
 def _state_exists(spark: SparkSession, state_dir: str) -> bool:
@@ -49,12 +59,16 @@ def _state_exists(spark: SparkSession, state_dir: str) -> bool:
         return False
 
 
-def merge_into_state(spark: SparkSession, movements: DataFrame, state_dir: str) -> DataFrame:
+def merge_into_state(spark: SparkSession, movements: DataFrame, state_dir: str,
+                     track_moved: bool = True) -> DataFrame:
     """Merge postings into the state table; returns the posting days that were rewritten.
 
     The days a merge rewrites are the posting days of the incoming versions
-    and the days where those transactions were stored before. The returned
-    day list is checkpointed, so it stays valid after the state has changed.
+    and, with ``track_moved``, the days where those transactions were stored
+    before; finding those reads the state's transaction_id column. A source
+    whose postings never change day can turn it off, so a merge reads only the
+    partitions of its own days. The returned day list is checkpointed, so it
+    stays valid after the state has changed.
     """
     incoming = latest_versions(movements).select(*STATE_COLUMNS).persist()
     try:
@@ -62,9 +76,10 @@ def merge_into_state(spark: SparkSession, movements: DataFrame, state_dir: str)
         merged = incoming
         if _state_exists(spark, state_dir):
             existing = spark.read.parquet(state_dir).select(*STATE_COLUMNS)
-            moved_from = existing.join(incoming.select("transaction_id"), "transaction_id", "left_semi").select(
-                "posting_day")
-            days = days.unionByName(moved_from).distinct()
+            if track_moved:
+                moved_from = existing.join(incoming.select("transaction_id"), "transaction_id", "left_semi").select(
+                    "posting_day")
+                days = days.unionByName(moved_from).distinct()
             days = days.checkpoint()
             old = existing.join(F.broadcast(days), "posting_day", "left_semi")
             winners = old.unionByName(incoming).groupBy("transaction_id").agg(F.max(F.struct(

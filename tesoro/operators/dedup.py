@@ -49,9 +49,14 @@ def restore_segment(df: DataFrame) -> DataFrame:
 
 
 def distinct_transactions(tx: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per transaction_id (rows sharing it are copies), keeping only ``columns``."""
+    """One row per transaction_id, keeping only ``columns``.
+
+    The transaction table promises that rows sharing a transaction_id are exact
+    copies, so a distinct over the kept columns is one row per id. It plans as
+    a hash aggregate on the columns, and filters on them are pushed below it.
+    """
     cols = list(dict.fromkeys(["transaction_id", *columns]))
-    return tx.select(*cols).dropDuplicates(["transaction_id"])
+    return tx.select(*cols).distinct()
 
 
 def exact_distinct(df: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import lit_date, utc_date, yyyymmdd
 from ..functions.money import money_sum
+from ..operators.dedup import distinct_transactions
 from ..operators.current_state import OUTPUT_COLUMNS, current_state, merge_into_state, read_state
 from ..session import fresh_dir, work_root
 from ..sources.tables import ROW_ID, SCHEMAS, read_table
@@ -135,11 +136,11 @@ FROM ({CURRENT_STATE_SQL}) WHERE op <> 'D'
 def _warehouse_window(spark: SparkSession, base_dir: str, start: dt.date, end: dt.date) -> DataFrame:
     tx = read_table(spark, base_dir, "fact_transacciones").where(
         F.col("transaction_date").between(lit_date(start), lit_date(end)))
-    return tx.select("transaction_id", "customer_id", "transaction_date", "amount").dropDuplicates(["transaction_id"])
+    return distinct_transactions(tx, ["customer_id", "transaction_date", "amount"])
 
 
 def _core_window(spark: SparkSession, base_dir: str, start: dt.date, end: dt.date) -> DataFrame:
-    state = current_state(read_table(spark, base_dir, "core_movimientos"))
+    state = current_state(read_table(spark, base_dir, "core_movimientos"), ["customer_id", "amount"])
     return state.where(F.col("posting_day").between(lit_date(start), lit_date(end)))
 
 
