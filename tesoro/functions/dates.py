@@ -35,6 +35,11 @@ def yyyymmdd(d) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("bigint")
 
 
+def date_spine(spark, start, end, name: str = "day"):
+    """One row per calendar day from start to end, both included."""
+    return spark.range(1).select(F.explode(F.sequence(lit_date(start), lit_date(end))).alias(name))
+
+
 def lit_date(value) -> Column:
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import lit_date, utc_date, yyyymmdd
+from ..functions.dates import date_spine, lit_date, utc_date, yyyymmdd
 from ..functions.money import money_sum
 from ..operators.dedup import distinct_transactions
 from ..operators.current_state import OUTPUT_COLUMNS, current_state, merge_into_state, read_state
@@ -184,7 +184,7 @@ def reconcile_daily_totals(spark: SparkSession, base_dir: str, start: dt.date =
         F.count(F.lit(1)).alias("left_rows"), money_sum("amount").alias("left_amount"))
     right = _core_window(spark, base_dir, start, end).groupBy(F.col("posting_day").alias("day")).agg(
         F.count(F.lit(1)).alias("right_rows"), money_sum("amount").alias("right_amount"))
-    days = spark.range(1).select(F.explode(F.sequence(lit_date(start), lit_date(end))).alias("day"))
+    days = date_spine(spark, start, end)
     j = days.join(left, "day", "left").join(right, "day", "left")
     zero = F.lit(0).cast("decimal(38,2)")
     out = j.select("day", F.coalesce("left_rows", F.lit(0)).cast("bigint").alias("left_rows"),

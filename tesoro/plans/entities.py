@@ -78,3 +78,42 @@ d AS (SELECT a.branch_id, b.branch_id AS neighbor_id,
 r AS (SELECT *, row_number() OVER (PARTITION BY branch_id ORDER BY distance_km, neighbor_id) AS rank FROM d)
 SELECT branch_id, CAST(rank AS BIGINT) AS rank, neighbor_id, distance_km FROM r WHERE rank <= 3
 """
+
+
+def branch_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers and branches per configured country and city; ``covered`` is false where no branch is.
+
+    Customers count once per id with their resolved country and city; branches
+    count distinct branch ids. Rows with a country outside the settings are
+    left out.
+    """
+    from ..operators.broadcast import bounded_broadcast
+    from ..operators.dedup import resolve_customers
+
+    codes = bounded_broadcast(read_table(spark, base_dir, "dim_paises").select("country_code").distinct())
+    customers = (resolve_customers(read_table(spark, base_dir, "dim_clientes"), ["country_code", "city"])
+                 .join(codes, "country_code", "left_semi").groupBy("country_code", "city")
+                 .agg(F.count(F.lit(1)).alias("customers")))
+    branches = (read_table(spark, base_dir, "dim_sucursales").join(codes, "country_code", "left_semi")
+                .groupBy("country_code", "city").agg(F.countDistinct("branch_id").alias("branches")))
+    cond = [customers[c].eqNullSafe(branches[c]) for c in ("country_code", "city")]
+    joined = customers.join(branches, cond, "full")
+    return joined.select(F.coalesce(customers["country_code"], branches["country_code"]).alias("country_code"),
+                         F.coalesce(customers["city"], branches["city"]).alias("city"),
+                         F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+                         F.coalesce("branches", F.lit(0)).cast("bigint").alias("branches"),
+                         (F.coalesce("branches", F.lit(0)) > 0).alias("covered"))
+
+
+BRANCH_COVERAGE_GAPS_SQL = """
+WITH c AS (SELECT customer_id, arg_min_null(country_code, (acquisition_date, customer_name)) AS country_code,
+             arg_min_null(city, (acquisition_date, customer_name)) AS city FROM dim_clientes GROUP BY 1),
+cc AS (SELECT country_code, city, COUNT(*) AS customers FROM c
+       WHERE country_code IN (SELECT country_code FROM dim_paises) GROUP BY 1, 2),
+b AS (SELECT country_code, city, COUNT(DISTINCT branch_id) AS branches FROM dim_sucursales
+      WHERE country_code IN (SELECT country_code FROM dim_paises) GROUP BY 1, 2)
+SELECT COALESCE(cc.country_code, b.country_code) AS country_code, COALESCE(cc.city, b.city) AS city,
+  CAST(COALESCE(customers, 0) AS BIGINT) AS customers, CAST(COALESCE(branches, 0) AS BIGINT) AS branches,
+  COALESCE(branches, 0) > 0 AS covered
+FROM cc FULL OUTER JOIN b ON cc.country_code IS NOT DISTINCT FROM b.country_code AND cc.city IS NOT DISTINCT FROM b.city
+"""

@@ -193,3 +193,35 @@ SELECT *, kpi_portfolio - loan_balance AS difference,
        WHEN abs(kpi_portfolio - loan_balance) <= 0.01 * kpi_portfolio THEN 'matched' ELSE 'different' END AS label
 FROM o
 """
+
+
+def provision_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly provision expense against the month-end non-performing balance, per configured country.
+
+    KPI rows count once per exact repeat; rows with an impossible NPL ratio
+    (NULL, NaN or above 1) or no portfolio are left out. The month-end balance
+    is portfolio x NPL ratio on the month's last reported day (the larger
+    portfolio if that day has several rows); coverage is provisions over it.
+    """
+    k = (_kpis(spark, base_dir).join(_country_codes(spark, base_dir), "country_code", "left_semi").distinct()
+         .where(F.col("npl_ratio").isNotNull() & ~F.isnan("npl_ratio") & (F.col("npl_ratio") <= 1)
+                & (F.col("total_portfolio") > 0))
+         .withColumn("month", month_start("kpi_date")))
+    monthly = k.groupBy("country_code", "month").agg(
+        F.count_distinct("kpi_date").alias("days"), F.sum("provision_expense").alias("provisions"),
+        F.max(F.struct("kpi_date", "total_portfolio", "npl_ratio")).alias("_last"))
+    npl_balance = F.col("_last.total_portfolio") * F.col("_last.npl_ratio")
+    return monthly.select("country_code", "month", "days", "provisions", npl_balance.alias("npl_balance"),
+                          F.try_divide(F.col("provisions"), npl_balance).alias("coverage"))
+
+
+PROVISION_COVERAGE_SQL = """
+WITH k AS (SELECT DISTINCT * FROM fact_kpis_diarios
+           WHERE country_code IN (SELECT country_code FROM dim_paises) AND npl_ratio IS NOT NULL
+             AND NOT isnan(npl_ratio) AND npl_ratio <= 1 AND total_portfolio > 0),
+m AS (SELECT country_code, CAST(date_trunc('month', kpi_date) AS DATE) AS month, COUNT(DISTINCT kpi_date) AS days,
+        SUM(provision_expense) AS provisions,
+        arg_max_null(total_portfolio * npl_ratio, (kpi_date, total_portfolio, npl_ratio)) AS npl_balance
+      FROM k GROUP BY 1, 2)
+SELECT country_code, month, days, provisions, npl_balance, provisions / npl_balance AS coverage FROM m
+"""

@@ -50,6 +50,20 @@ PUBLISHED = ["dim_clientes", "dim_sucursales", "fact_transacciones", "fact_carte
 ROW_ID = "_row_id"
 
 
+def country_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Country settings from Python rows, typed with the declared ``dim_paises`` schema.
+
+    A row is (code, name, cities, (lat lo, lat hi), (lon lo, lon hi), planned branches,
+    base portfolio in USD millions, amount multiplier, base NPL ratio).
+    """
+    return spark.createDataFrame(rows, SCHEMAS["dim_paises"])
+
+
+def conform_schema(df: DataFrame, name: str) -> DataFrame:
+    """Reorder and cast a DataFrame's columns to the declared schema of table ``name``."""
+    return df.to(SCHEMAS[name])
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 

@@ -124,3 +124,15 @@ def test_masking_by_role(spark, sf001):
     assert other is not None and other["customer_name"] is None and other["credit_score"] is None
     assert other["segment"] == full["segment"]
     assert not math.isnan(full["credit_score"])
+
+
+def test_country_table_and_conform(spark):
+    from tesoro.functions.dates import date_spine
+    from tesoro.sources.tables import SCHEMAS, conform_schema, country_table
+    # Made-up country settings for the test.
+    countries = country_table(spark, [("ZZ", "Zeta", ["Uno", "Dos"], (1.0, 2.0), (3.0, 4.0), 2, 10.0, 1.5, 0.04)])
+    assert countries.schema == SCHEMAS["dim_paises"]
+    shuffled = countries.select(*reversed(countries.columns))
+    assert conform_schema(shuffled, "dim_paises").columns == countries.columns
+    days = [r[0] for r in date_spine(spark, dt.date(2024, 2, 28), dt.date(2024, 3, 1)).collect()]
+    assert days == [dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
