@@ -63,8 +63,13 @@ def _failed_list(rules: list[tuple[str, Column]]) -> Column:
 
 
 def _keep_one(df: DataFrame, keys: list[str], order: list[Column], passing: Column, rule: str) -> DataFrame:
-    """Add ``_dup``: among passing rows sharing ``keys``, all but the smallest by ``order`` fail ``rule``."""
-    ranked = df.withColumn("_ord", F.struct(*order, F.col(ROW_ID).alias("_rid")))
+    """Add ``_dup``: among passing rows sharing ``keys``, all but the smallest by ``order`` fail ``rule``.
+
+    Ties are broken by the row id. Without ordering columns the winner is the
+    plain minimum of the numeric row id, a hash aggregate.
+    """
+    key = F.struct(*order, F.col(ROW_ID).alias("_rid")) if order else F.col(ROW_ID)
+    ranked = df.withColumn("_ord", key)
     winners = (ranked.where(passing).groupBy(*keys).agg(F.min("_ord").alias("_win"))
                .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_win"))
     cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]

@@ -69,26 +69,43 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, row_ids: bool = False) -> DataFrame:
-    """Scan one table. With ``row_ids`` each row gets a stable identity.
-
-    The identity is ``file name#row index in the file``. It tells exact repeated
-    rows apart and does not depend on how the scan is split into partitions.
-    """
+    """Scan one table. With ``row_ids`` each row gets a stable identity (see ``with_row_id``)."""
     df = spark.read.parquet(table_path(base_dir, name))
     return with_row_id(df) if row_ids else df
 
 
+FILE_ROWS_BITS = 40
+
+
+def _normal_path(path: str) -> str:
+    from urllib.parse import unquote
+    path = unquote(path)
+    return "file:/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
+
+
 def with_row_id(scan: DataFrame) -> DataFrame:
-    """Add ``_row_id`` (file name#row index) to a DataFrame read directly from Parquet files."""
+    """Add ``_row_id``, a unique bigint per row of a DataFrame read directly from Parquet files.
+
+    The id is (ordinal of the file among the sorted input files) * 2^40 + the
+    row's index in its file. It tells exact repeated rows apart and does not
+    depend on how the scan is split into partitions. A single input file needs
+    no lookup; several files look their ordinal up in a broadcast list bounded
+    by the number of files.
+    """
     if ROW_ID in scan.columns:
         return scan
-    rid = F.concat(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1), F.lit("#"),
-                   F.col("_metadata.row_index").cast("string"))
-    return scan.select(*[F.col(c) for c in scan.columns], rid.alias(ROW_ID))
-
-
-def row_order(rid_col: str = ROW_ID):
-    """Sort key of a row id that keeps the numeric order of row indexes within a file."""
-    file_part = F.substring_index(F.col(rid_col), "#", 1)
-    index_part = F.substring_index(F.col(rid_col), "#", -1).cast("bigint")
-    return F.struct(file_part.alias("f"), index_part.alias("i"))
+    files = sorted(_normal_path(f) for f in scan.inputFiles())
+    index = F.col("_metadata.row_index")
+    cols = [F.col(c) for c in scan.columns]
+    if len(files) <= 1:
+        return scan.select(*cols, index.alias(ROW_ID))
+    spark = scan.sparkSession
+    ordinals = F.broadcast(spark.createDataFrame(list(enumerate(files)), "_ord bigint, _path string"))
+    path = F.col("_metadata.file_path")
+    normal = F.url_decode(path)
+    normal = F.when(normal.startswith("file:"), F.concat(F.lit("file:/"), F.regexp_replace(
+        F.substring(normal, 6, 100000), "^/+", ""))).otherwise(normal)
+    tagged = scan.select(*cols, normal.alias("_path"), index.alias("_idx"))
+    joined = tagged.join(ordinals, "_path", "left")
+    rid = F.col("_ord") * F.lit(1 << FILE_ROWS_BITS) + F.col("_idx")
+    return joined.select(*cols, rid.alias(ROW_ID))
