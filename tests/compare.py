@@ -8,7 +8,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["dim_paises", "dim_sucursales", "dim_clientes", "fact_transacciones", "fact_cartera_creditos",
           "fact_kpis_diarios", "core_movimientos", "permisos_pais", "nation", "region", "customer", "supplier",
