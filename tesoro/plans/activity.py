@@ -10,6 +10,7 @@ from ..functions.dates import month_start
 from ..functions.money import money_sum, money_sum_if, ratio
 from ..operators.broadcast import bounded_broadcast
 from ..operators.dedup import distinct_transactions, resolve_branches, resolve_customers
+from ..operators.skew import split_hot_join
 from ..sources.tables import read_table
 from .customers import RESOLVED_CUSTOMERS_SQL
 
@@ -192,11 +193,12 @@ def tx_amount_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1000
     """Approximate median, 90th and 99th percentile of approved amounts per segment and country.
 
     ``percentile_approx`` is a mergeable sketch, so it is built map-side; its
-    rank error is at most n / accuracy.
+    rank error is at most n / accuracy. Customers holding many transactions
+    get their attributes through a broadcast of just their rows.
     """
     tx = _tx(spark, base_dir, ["customer_id", "amount", "status"]).where(_approved())
     attrs = resolve_customers(read_table(spark, base_dir, "dim_clientes"), ["segment", "country_code"])
-    joined = tx.join(attrs, "customer_id", "left")
+    joined = split_hot_join(tx, attrs, "customer_id", "left")
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     out = joined.groupBy("segment", "country_code").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("segment", "country_code", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),

@@ -20,6 +20,7 @@ from ..functions.dates import lit_date, month_start
 from ..functions.money import money_sum
 from ..functions.text import canonical_form
 from ..operators.broadcast import bounded_broadcast
+from ..operators.skew import split_hot_join
 from ..session import fresh_dir
 from ..sources.ingest import read_fitting
 from ..sources.tables import ROW_ID, SCHEMAS, read_table, table_path, with_row_id
@@ -125,9 +126,9 @@ def silver_transactions(tx: DataFrame, customers: DataFrame) -> DataFrame:
     c = F.col
     ttype = canonical_form("transaction_type", TRANSACTION_TYPES)
     currency = F.upper(F.trim(c("currency")))
-    known = customers.select(F.col("customer_id").alias("_cid")).where(c("_cid").isNotNull()).distinct().withColumn(
+    known = customers.select("customer_id").where(c("customer_id").isNotNull()).distinct().withColumn(
         "_known", F.lit(True))
-    df = tx.join(known, tx["customer_id"] == known["_cid"], "left").drop("_cid")
+    df = split_hot_join(tx, known, "customer_id", "left")
     in_domain = (ttype.isin(*TRANSACTION_TYPES) & c("channel").isin(*CHANNELS) & c("product").isin(*PRODUCTS)
                  & c("status").isin(*TX_STATUSES))
     row_rules = [

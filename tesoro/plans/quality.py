@@ -21,6 +21,7 @@ from ..config import (APPROVED, AS_OF, BRANCH_TYPES, EXCESS_BALANCE_FACTOR, GROW
 from ..functions.classify import case_variant, dpd_bucket
 from ..functions.dates import lit_date
 from ..operators.broadcast import bounded_broadcast
+from ..operators.skew import split_hot_join
 from ..sources.tables import read_table
 
 
@@ -94,7 +95,10 @@ def flag_rules(spark: SparkSession, base_dir: str, df: DataFrame, rules: list[Ru
                 F.col("_ref").isNotNull()).distinct().withColumn("_known", F.lit(True))
             if r.kind == "unknown":
                 ref = bounded_broadcast(ref)
-            joined = out.join(ref, out[r.key] == ref["_ref"], "left")
+                joined = out.join(ref, out[r.key] == ref["_ref"], "left")
+            else:
+                joined = split_hot_join(out, ref.withColumnRenamed("_ref", r.key).withColumn("_ref", F.col(r.key)),
+                                        r.key, "left")
             missing = F.col("_known").isNull()
             flag = missing if r.kind == "unknown" else (missing & F.col(r.key).isNotNull())
             out = joined.withColumn(_flag(r), flag).drop("_ref", "_known")

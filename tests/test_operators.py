@@ -91,3 +91,16 @@ def test_grouped_auc_matches_pairs(spark):
         u = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
         assert abs(got[g] - u / (len(pos) * len(neg))) < 1e-12
     assert got["c"] is None
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    from tesoro.operators.skew import split_hot_join
+    fact = spark.createDataFrame([("hot", i) for i in range(500)] + [(f"c{i}", i) for i in range(300)] + [(None, 1)],
+                                 "k string, v int")
+    dim = spark.createDataFrame([("hot", "H")] + [(f"c{i}", f"C{i}") for i in range(0, 300, 2)], "k string, a string")
+    for how in ("left", "inner"):
+        got = sorted(map(tuple, split_hot_join(fact, dim, "k", how).select("k", "v", "a").collect()),
+                     key=lambda r: (str(r[0]), r[1]))
+        want = sorted(map(tuple, fact.join(dim, "k", how).select("k", "v", "a").collect()),
+                      key=lambda r: (str(r[0]), r[1]))
+        assert got == want
