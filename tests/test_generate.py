@@ -97,3 +97,28 @@ def test_large_sample_ranks_match_small_path(spark, sf001):
     cols = [ROW_ID, "_rank", "_m"]
     assert small.select(*cols).exceptAll(large.select(*cols)).count() == 0
     assert large.count() == 5000
+
+
+def test_same_rows_at_any_partitioning(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(map(tuple, generate.gen_transactions(spark, sf001).collect()))
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        b = sorted(map(tuple, generate.gen_transactions(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
+
+
+def test_publishing_twice_changes_nothing(spark, sf001, tmp_path):
+    location = str(tmp_path / "warehouse")
+    first = sorted(map(tuple, generate.publish_tables(spark, sf001, "banca_test", location).collect()))
+    def rows():
+        return sorted(tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r)
+                      for r in spark.table("banca_test.fact_cartera_creditos").collect())
+    before = rows()
+    second = sorted(map(tuple, generate.publish_tables(spark, sf001, "banca_test", location).collect()))
+    assert first == second
+    assert rows() == before
+    assert dict(first)["fact_transacciones"] == spark.read.parquet(f"{sf001}/fact_transacciones.parquet").count()
