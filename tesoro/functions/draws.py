@@ -73,3 +73,19 @@ def standard_normal(u1: Column, u2: Column) -> Column:
 def lognormal_amount(median: Column, sigma: float, z: Column, floor_value: float = 1.0) -> Column:
     """max(floor, exp(ln(median) + sigma * z))."""
     return F.greatest(F.lit(floor_value), F.exp(F.log(median) + F.lit(sigma) * z))
+
+
+def conditional_choice(by: Column, values: Sequence, weights_by_key: dict, u: Column, default_key) -> Column:
+    """Categorical draw whose weights depend on another column; unknown keys use ``default_key``'s row."""
+    key = F.when(by.isin(*weights_by_key), by).otherwise(F.lit(default_key))
+    expr = None
+    for k, weights in weights_by_key.items():
+        choice = weighted_choice(values, weights, u)
+        expr = F.when(key == k, choice) if expr is None else expr.when(key == k, choice)
+    return expr
+
+
+def lookup_default(c: Column, mapping: dict, default) -> Column:
+    """Case-sensitive lookup in a literal map with a fallback for missing or NULL keys."""
+    pairs = [x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), c), F.lit(default))

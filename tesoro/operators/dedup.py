@@ -62,3 +62,23 @@ def distinct_transactions(tx: DataFrame, columns: Sequence[str]) -> DataFrame:
 def exact_distinct(df: DataFrame) -> DataFrame:
     """Drop exact repeated rows."""
     return df.distinct()
+
+
+def random_pick_join(facts: DataFrame, pool: DataFrame, group: str, u, value: str, fallback=None) -> DataFrame:
+    """Give each fact row a uniformly chosen ``value`` from the pool rows of its group, with replacement.
+
+    The pool is numbered densely per group (without holding a group in one
+    task); each fact picks index floor(u * pool size) and takes it with an
+    equi-join on (group, index). Groups with an empty pool get ``fallback``.
+    """
+    from pyspark.sql import Column
+    from .expand import dense_index
+
+    numbered = dense_index(pool.select(group, value).where(F.col(value).isNotNull()).distinct(), [group], value)
+    sizes = numbered.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    picked = facts.join(sizes, group, "left").withColumn("_idx", F.floor(u * F.col("_size")).cast("bigint"))
+    picked = picked.join(numbered.select(group, "_idx", value), [group, "_idx"], "left").drop("_idx", "_size")
+    if fallback is not None:
+        fb = fallback if isinstance(fallback, Column) else F.lit(fallback)
+        picked = picked.withColumn(value, F.coalesce(F.col(value), fb))
+    return picked

@@ -23,13 +23,14 @@ from ..config import (ACTIVE_DAYS_PER_30, AMOUNT_SIGMA, AS_OF, BASE_AMOUNT, BRAN
                       TX_START, TX_STATUS_WEIGHTS, TX_STATUSES)
 from ..functions.classify import BUCKETS
 from ..functions.dates import lit_date
-from ..functions.draws import (TWO_52, lognormal_amount, random_date, seeded_uniform, standard_normal,
-                               uniform_choice, uniform_range, weighted_choice)
+from ..functions.draws import (TWO_52, conditional_choice, lognormal_amount, lookup_default, random_date,
+                               seeded_uniform, standard_normal, uniform_choice, uniform_range, weighted_choice)
 from ..functions.money import round_half_up
+from ..functions.schedule import gated_growth, loan_balance, loan_maturity, loan_payment, seasonal_trend
 from ..operators.broadcast import bounded_broadcast
-from ..operators.dedup import resolve_customers
-from ..operators.expand import dense_index, expand_entities
-from ..operators.sampling import sample_rows
+from ..operators.dedup import random_pick_join, resolve_customers
+from ..operators.expand import expand_entities
+from ..operators.sampling import bernoulli_fanout, sample_rows
 from ..session import fresh_dir
 from ..sources.tables import PUBLISHED, ROW_ID, SCHEMAS, read_table
 from .dataset import count_tables
@@ -176,8 +177,8 @@ def generate_transactions(customers: DataFrame, branches: DataFrame, countries:
     attrs = attrs.join(mult, attrs["country_code"] == mult["_cc"], "left").drop("_cc")
     attrs = attrs.select(
         "customer_id", "country_code",
-        F.coalesce(_lookup(ACTIVE_DAYS_PER_30, F.col("segment")), F.lit(DEFAULT_ACTIVE_DAYS)).alias("_f"),
-        (F.coalesce(_lookup(BASE_AMOUNT, F.col("segment")), F.lit(DEFAULT_BASE_AMOUNT))
+        lookup_default(F.col("segment"), ACTIVE_DAYS_PER_30, DEFAULT_ACTIVE_DAYS).alias("_f"),
+        (lookup_default(F.col("segment"), BASE_AMOUNT, DEFAULT_BASE_AMOUNT)
          * F.coalesce(F.col("amount_multiplier"), F.lit(DEFAULT_MULTIPLIER))).alias("_median"))
 
     # Branch pools: branches whose id carries the country code; otherwise the five smallest ids.
@@ -198,8 +199,7 @@ def generate_transactions(customers: DataFrame, branches: DataFrame, countries:
         return seeded_uniform(seed, f"tx.{stream}", "customer_id", "transaction_date", *keys)
 
     days = attrs.withColumn("transaction_date", F.explode(F.sequence(lit_date(start), lit_date(end))))
-    active = days.where(u("active") < F.col("_f") / 30)
-    rows = active.withColumn("_k", F.explode(F.sequence(F.lit(1), (F.floor(u("count") * 3) + 1).cast("int"))))
+    rows = bernoulli_fanout(days, F.col("_f") / 30, u("active"), u("count"), max_repeat=3)
     z = standard_normal(u("z1", "_k"), u("z2", "_k"))
     rows = rows.withColumns({
         "amount": round_half_up(lognormal_amount(F.col("_median"), AMOUNT_SIGMA, z), 2),
@@ -229,16 +229,6 @@ def gen_transactions(spark: SparkSession, base_dir: str, seed: int = SEED) -> Da
 
 # ---------------------------------------------------------------- loans
 
-def _bucket_choice(u: Column) -> Column:
-    """Arrears bucket drawn with the weights of the borrower's risk (unknown risk uses B)."""
-    risk = F.when(F.col("_risk").isin(*RISK_PROFILES), F.col("_risk")).otherwise(F.lit(DEFAULT_RISK))
-    expr = None
-    for r, weights in BUCKET_WEIGHTS_BY_RISK.items():
-        choice = weighted_choice(BUCKETS, weights, u)
-        expr = F.when(risk == r, choice) if expr is None else expr.when(risk == r, choice)
-    return expr
-
-
 def generate_loans(customers: DataFrame, countries: DataFrame, seed: int = SEED, as_of: dt.date = AS_OF) -> DataFrame:
     """The loan portfolio snapshot: floor(base portfolio / 25,000) loans per country."""
     plan = countries.select("country_code", F.floor(F.col("base_portfolio_musd") * 1e6 / LOAN_UNIT_USD)
@@ -248,15 +238,9 @@ def generate_loans(customers: DataFrame, countries: DataFrame, seed: int = SEED,
     def u(stream: str) -> Column:
         return seeded_uniform(seed, f"loan.{stream}", "global_index")
 
-    pool = (customers.select("country_code", "customer_id")
-            .where(F.col("country_code").isNotNull() & F.col("customer_id").isNotNull()).distinct())
-    pool = dense_index(pool, ["country_code"], "customer_id")
-    pool_sizes = pool.groupBy("country_code").agg(F.count(F.lit(1)).alias("_size"))
-    keys = keys.join(pool_sizes, "country_code", "left").withColumn(
-        "_idx", F.floor(u("borrower") * F.col("_size")).cast("bigint"))
-    keys = keys.join(pool.select("country_code", "_idx", "customer_id"), ["country_code", "_idx"], "left")
-    keys = keys.withColumn("customer_id", F.coalesce(
-        F.col("customer_id"), F.format_string(f"{ID_PREFIX}-%s-CLI-%06d", "country_code", F.lit(1))))
+    pool = customers.select("country_code", "customer_id").where(F.col("country_code").isNotNull())
+    keys = random_pick_join(keys, pool, "country_code", u("borrower"), "customer_id",
+                            fallback=F.format_string(f"{ID_PREFIX}-%s-CLI-%06d", "country_code", F.lit(1)))
     risk = resolve_customers(customers, ["risk_profile"]).withColumnRenamed("risk_profile", "_risk")
     loans = keys.join(risk, "customer_id", "left")
 
@@ -273,9 +257,8 @@ def generate_loans(customers: DataFrame, countries: DataFrame, seed: int = SEED,
         "disbursement_date": random_date(lit_date(LOAN_SINCE), LOAN_SPAN_DAYS, u("disbursed")),
         "original_amount": round_half_up(uniform_range(amount_lo, amount_hi, u("amount")), 2),
         "interest_rate": round_half_up(uniform_range(rate_lo, rate_hi, u("rate")), 4),
-        "dpd_bucket": _bucket_choice(u("bucket")),
+        "dpd_bucket": conditional_choice(F.col("_risk"), BUCKETS, BUCKET_WEIGHTS_BY_RISK, u("bucket"), DEFAULT_RISK),
     })
-    elapsed = F.least(F.lit(1.0), F.datediff(lit_date(as_of), F.col("disbursement_date")) / (F.col("_term") * 30.0))
     k = uniform_range(0.8, 1.2, u("paydown"))
     k2 = uniform_range(1.0, 1.05, u("payment"))
     days_lo = _lookup({b: d[0] for b, d in BUCKET_DAYS.items()}, F.col("dpd_bucket"))
@@ -284,10 +267,11 @@ def generate_loans(customers: DataFrame, countries: DataFrame, seed: int = SEED,
         F.format_string(f"{ID_PREFIX}-%s-%s-%06d", "country_code", F.upper(F.substring(p, 1, 3)), "global_index")
         .alias("loan_id"),
         "customer_id", "product_type", "disbursement_date",
-        F.date_add("disbursement_date", (F.col("_term") * 30).cast("int")).alias("maturity_date"),
+        loan_maturity(F.col("disbursement_date"), F.col("_term")).alias("maturity_date"),
         "original_amount",
-        round_half_up(F.col("original_amount") * F.greatest(F.lit(0.0), 1 - elapsed * k), 2).alias("outstanding_balance"),
-        round_half_up(F.col("original_amount") / F.col("_term") * k2, 2).alias("monthly_payment"),
+        round_half_up(loan_balance(F.col("original_amount"), F.col("disbursement_date"), F.col("_term"),
+                                   lit_date(as_of), k), 2).alias("outstanding_balance"),
+        round_half_up(loan_payment(F.col("original_amount"), F.col("_term"), k2), 2).alias("monthly_payment"),
         uniform_range(days_lo, days_hi, u("days"), integer=True).alias("days_past_due"),
         "dpd_bucket", _lookup(BUCKET_STATUS, F.col("dpd_bucket")).alias("status"),
         "interest_rate", "country_code")
@@ -312,12 +296,12 @@ def generate_daily_kpis(countries: DataFrame, seed: int = SEED, customers_per_co
     def normal(stream: str) -> Column:
         return standard_normal(u(stream + ".1"), u(stream + ".2"))
 
-    t = F.datediff("kpi_date", lit_date(start))
     factor = F.element_at(F.array(*[F.lit(f) for f in MONTH_FACTORS]), F.month("kpi_date"))
     rows = rows.withColumns({
         "_f": factor,
-        "total_portfolio": round_half_up(F.col("base_portfolio_musd") * 1e6 * (1 + 0.04 * t / 365.0) * factor
-                                         * (1 + 0.03 * normal("portfolio")), 2),
+        "total_portfolio": round_half_up(seasonal_trend(F.col("base_portfolio_musd") * 1e6, F.col("kpi_date"),
+                                                        lit_date(start), MONTH_FACTORS,
+                                                        1 + 0.03 * normal("portfolio")), 2),
         "npl_ratio": round_half_up(F.greatest(F.lit(0.005), F.col("base_npl") + 0.003 * normal("npl")), 4),
     })
     pf = F.col("total_portfolio")
@@ -329,8 +313,7 @@ def generate_daily_kpis(countries: DataFrame, seed: int = SEED, customers_per_co
         F.floor(F.lit(customers_per_country) * uniform_range(0.75, 0.95, u("active"))).cast("bigint")
         .alias("active_customers"),
         F.floor(u("new") * 8).cast("bigint").alias("new_customers"),
-        F.when(F.year("kpi_date") >= 2025, round_half_up(0.04 + 0.02 * normal("growth"), 4))
-        .alias("yoy_portfolio_growth"))
+        gated_growth(F.col("kpi_date"), round_half_up(0.04 + 0.02 * normal("growth"), 4)).alias("yoy_portfolio_growth"))
 
 
 def gen_daily_kpis(spark: SparkSession, base_dir: str, seed: int = SEED,
