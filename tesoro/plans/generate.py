@@ -347,7 +347,7 @@ def build_dataset(spark: SparkSession, countries: DataFrame, seed: int = SEED,
                   per_country: int = CUSTOMERS_PER_COUNTRY) -> tuple[dict[str, DataFrame], DataFrame]:
     """Generate the five tables, plant the defects and return (tables, ledger).
 
-    As in the source design, both facts read the already corrupted customers,
+    By design both facts read the already corrupted customers,
     while transactions draw branches from the branch ids before corruption.
     Each intermediate is written to the work folder, which keeps every stage's
     plan short and its input fixed.
