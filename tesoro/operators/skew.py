@@ -24,13 +24,16 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFra
 
 
 def split_hot_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                   hot_share: float = HOT_SHARE) -> DataFrame:
+                   hot_share: float = HOT_SHARE, key_source: DataFrame | None = None) -> DataFrame:
     """``fact.join(dim, key, how)`` with hot keys joined through a broadcast of their dimension rows.
 
     ``how`` is "left" or "inner"; ``dim`` should hold at most one row per key
-    for the result to equal the plain join row for row.
+    for the result to equal the plain join row for row. Hot keys are found in
+    ``key_source`` when given (for instance the raw table's key column, which
+    is cheaper to count than a derived fact); which keys are marked hot only
+    changes the work split, never the result.
     """
-    hot = F.broadcast(hot_keys(fact, key, hot_share).checkpoint())
+    hot = F.broadcast(hot_keys(key_source if key_source is not None else fact, key, hot_share).checkpoint())
     hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
     hot_part = fact.join(hot, key, "left_semi").join(hot_dim, key, how)
     cold_part = fact.join(hot, key, "left_anti").join(dim, key, how)

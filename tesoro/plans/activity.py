@@ -198,7 +198,8 @@ def tx_amount_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1000
     """
     tx = _tx(spark, base_dir, ["customer_id", "amount", "status"]).where(_approved())
     attrs = resolve_customers(read_table(spark, base_dir, "dim_clientes"), ["segment", "country_code"])
-    joined = split_hot_join(tx, attrs, "customer_id", "left")
+    raw_keys = read_table(spark, base_dir, "fact_transacciones").select("customer_id")
+    joined = split_hot_join(tx, attrs, "customer_id", "left", key_source=raw_keys)
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     out = joined.groupBy("segment", "country_code").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("segment", "country_code", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
