@@ -28,13 +28,16 @@ def validate_movements(core: DataFrame) -> DataFrame:
     """Flag extract rows that break its rules; exact repeats after the first copy fail ``replay``.
 
     ``core`` must carry the row id of ``read_table(..., row_ids=True)``; the
-    copy with the smallest row id passes. Copies are identical, so which one
-    passes does not change the output.
+    copy with the smallest row id passes. Copies are found by movement_seq and
+    a 64-bit hash of all columns, so grouping and the join back use two longs
+    instead of every column. Copies are identical, so which one passes does not
+    change the output.
     """
     c = F.col
-    first = core.groupBy(*CORE_COLUMNS).agg(F.min(ROW_ID).alias("_first"))
-    first = first.select(*[F.col(k).alias(f"_f_{k}") for k in CORE_COLUMNS], "_first")
-    joined = core.join(first, [F.col(k).eqNullSafe(F.col(f"_f_{k}")) for k in CORE_COLUMNS]).select(
+    keyed = core.withColumn("_h", F.xxhash64(*CORE_COLUMNS))
+    first = (keyed.groupBy(F.col("movement_seq").alias("_f_seq"), F.col("_h").alias("_f_h"))
+             .agg(F.min(ROW_ID).alias("_first")))
+    joined = keyed.join(first, c("movement_seq").eqNullSafe(c("_f_seq")) & (c("_h") == c("_f_h"))).select(
         *CORE_COLUMNS, F.col(ROW_ID).alias("_me"), "_first")
     rules = [
         ("missing_field", F.greatest(*[c(k).isNull() for k in REQUIRED])),
