@@ -311,3 +311,37 @@ SELECT loan_id, product_type, term_months, term_months IS NOT NULL AS term_ok,
            AND monthly_payment <= original_amount / term_months * 1.05 + 0.01, false) AS payment_ok
 FROM m
 """
+
+
+def borrower_concentration(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Concentration of each country's loan book: Herfindahl-Hirschman index of borrower shares and the top-k share.
+
+    Balances are summed per borrower first (one row per borrower), then per
+    country; the top-k sum uses the same window group limit as top_borrowers.
+    Countries with a zero total get NULL index and share.
+    """
+    loans = _loans(spark, base_dir).where(F.col("country_code").isNotNull())
+    per = loans.groupBy("country_code", "customer_id").agg(money_sum("outstanding_balance").alias("_e"))
+    totals = per.groupBy("country_code").agg(F.count(F.lit(1)).alias("borrowers"),
+                                             F.sum("_e").cast("decimal(38,2)").alias("balance"))
+    w = Window.partitionBy("country_code").orderBy(F.col("_e").desc(), F.col("customer_id").asc())
+    top = (per.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).groupBy("country_code")
+           .agg(F.sum("_e").alias("_top")))
+    j = per.join(totals, "country_code")
+    share = F.try_divide(F.col("_e").cast("double"), F.col("balance").cast("double"))
+    hhi = j.groupBy("country_code").agg(F.sum(share * share).alias("hhi"))
+    out = totals.join(hhi, "country_code").join(top, "country_code")
+    return out.select("country_code", "borrowers", "balance", "hhi",
+                      ratio("_top", "balance").alias("top_share"))
+
+
+BORROWER_CONCENTRATION_SQL = """
+WITH per AS (SELECT country_code, customer_id, SUM(CAST(outstanding_balance AS DECIMAL(18,2))) AS e
+             FROM fact_cartera_creditos WHERE country_code IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT country_code, COUNT(*) AS borrowers, CAST(SUM(e) AS DECIMAL(38,2)) AS balance FROM per GROUP BY 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY e DESC, customer_id) AS rk FROM per)
+SELECT t.country_code, t.borrowers, t.balance,
+  (SELECT SUM(pow(CAST(p.e AS DOUBLE) / NULLIF(CAST(t.balance AS DOUBLE), 0), 2)) FROM per p WHERE p.country_code = t.country_code) AS hhi,
+  CAST((SELECT SUM(e) FROM r WHERE r.country_code = t.country_code AND rk <= 10) AS DOUBLE) / NULLIF(CAST(t.balance AS DOUBLE), 0) AS top_share
+FROM t
+"""
