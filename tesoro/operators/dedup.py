@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import SEGMENTS, BRANCH_TYPES
+from ..config import BRANCH_TYPES
 from ..functions.classify import restore_case
 
 CUSTOMER_ATTRS = ["customer_name", "segment", "country_code", "country_name", "city", "credit_score",
@@ -44,10 +44,6 @@ def resolve_branches(branches: DataFrame) -> DataFrame:
     return resolved.withColumn("branch_type", restore_case("branch_type", BRANCH_TYPES))
 
 
-def restore_segment(df: DataFrame) -> DataFrame:
-    return df.withColumn("segment", restore_case("segment", SEGMENTS))
-
-
 def distinct_transactions(tx: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per transaction_id, keeping only ``columns``.
 
@@ -59,11 +55,6 @@ def distinct_transactions(tx: DataFrame, columns: Sequence[str]) -> DataFrame:
     return tx.select(*cols).distinct()
 
 
-def exact_distinct(df: DataFrame) -> DataFrame:
-    """Drop exact repeated rows."""
-    return df.distinct()
-
-
 def random_pick_join(facts: DataFrame, pool: DataFrame, group: str, u, value: str, fallback=None) -> DataFrame:
     """Give each fact row a uniformly chosen ``value`` from the pool rows of its group, with replacement.
 
