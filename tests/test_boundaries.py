@@ -136,3 +136,18 @@ def test_country_table_and_conform(spark):
     assert conform_schema(shuffled, "dim_paises").columns == countries.columns
     days = [r[0] for r in date_spine(spark, dt.date(2024, 2, 28), dt.date(2024, 3, 1)).collect()]
     assert days == [dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
+
+
+def test_city_checks_use_exact_names(spark, tables):
+    write, base = tables
+    # Made-up settings and records for the test: accents, case and padding must match exactly.
+    write("dim_paises", [("EC", "Ecuador", ["Quito", "Cuenca"], (-5.0, 1.0), (-81.0, -75.0), 24, 210.0, 1.1, 0.038)])
+    customers = [("BANK-EC-CLI-00000%d" % i, "n", "Retail", cc, "Ecuador", city, 700, "A", "Vigente",
+                  dt.date(2015, 1, 1), "m") for i, (cc, city) in enumerate(
+        [("EC", "Quito"), ("EC", "quito"), ("EC", "Quito "), ("EC", None), ("PE", "Lima"), (None, "Lima")])]
+    write("dim_clientes", customers)
+    write("dim_sucursales", [("SUC-EC-0001", "b", "Cuenca", "EC", "Ecuador", "Agencia", "Sur", -2.9, -79.0),
+                             ("SUC-EC-0002", "b", "Loja", "EC", "Ecuador", "Agencia", "Sur", -4.0, -79.2)])
+    got = sorted((r["table_name"], r["id"][-1], r["city"]) for r in quality.city_country_check(spark, base).collect())
+    assert got == [("dim_clientes", "1", "quito"), ("dim_clientes", "2", "Quito "), ("dim_clientes", "3", None),
+                   ("dim_sucursales", "2", "Loja")]
