@@ -138,3 +138,21 @@ def test_gold_refresh_recomputes_customer_change(spark, sf001):
     clean_tx = medallion._clean(medallion.silver_transactions(with_row_id(full), cust2))
     expected = medallion.gold_activity(clean_tx, medallion._clean(medallion.silver_customers(with_row_id(cust2))))
     assert _rows(gold) == _rows(expected.select(*gold.columns))
+
+
+def test_audit_history_changes_and_rerun_replaces(spark, sf001, odd):
+    from tesoro.plans import quality
+    history = _new_dir() + "/history"
+    at = dt.datetime(2026, 5, 1, tzinfo=UTC)
+    quality.append_dq_run(spark, sf001, history, 1, at)
+    quality.append_dq_run(spark, odd, history, 2, at)
+    out = quality.append_dq_run(spark, odd, history, 2, at).collect()
+    assert len(out) == 42
+    runs = {(r["run_id"], r["rule"]): r for r in out}
+    for (run, rule), r in runs.items():
+        if run == 1:
+            assert r["previous_failed"] is None and r["change"] is None
+        else:
+            assert r["previous_failed"] == runs[(1, rule)]["failed"]
+            assert r["change"] == r["failed"] - r["previous_failed"]
+    assert any(r["change"] != 0 for r in out if r["run_id"] == 2)
