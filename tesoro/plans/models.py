@@ -133,10 +133,11 @@ def credit_score_model(spark: SparkSession, base_dir: str, model_dir: str | None
     path = model_dir or fresh_dir(spark, "credit_model")
     _, test = train_default_model(features, path)
     quality = grouped_auc(test.withColumn("_all", F.lit(1)), ["_all"], "probability_1", "label")
-    split = with_split(features).where(F.col("label").isNotNull()).withColumn("_all", F.lit(1)).groupBy("_all").agg(
-        F.count_if(~F.col("is_test")).alias("train_rows"), F.count_if(F.col("is_test")).alias("test_rows"))
-    return split.join(quality.select("_all", F.col("positives").alias("test_positives"), "auc"), "_all").select(
-        "train_rows", "test_rows", "test_positives", "auc")
+    split = with_split(features).where(F.col("label").isNotNull()).agg(
+        F.count_if(~F.col("is_test")).alias("train_rows"), F.count_if(F.col("is_test")).alias("test_rows")).first()
+    return quality.select(F.lit(split["train_rows"]).cast("bigint").alias("train_rows"),
+                          F.lit(split["test_rows"]).cast("bigint").alias("test_rows"),
+                          F.col("positives").alias("test_positives"), "auc")
 
 
 def _load_or_train(spark: SparkSession, base_dir: str, features: DataFrame, model_dir: str | None) -> PipelineModel:
