@@ -9,6 +9,7 @@ seed gives the same rows. Tables are built clean; defects are planted after
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ from .defects import inject_defects
 CUSTOMERS_PER_COUNTRY = 300
 
 
-def _map(mapping: dict, cast: str | None = None) -> Column:
+def _map(mapping: dict) -> Column:
     def v(x):
         if isinstance(x, (list, tuple)):
             return F.array(*[F.lit(i) for i in x])
@@ -324,9 +325,17 @@ def gen_daily_kpis(spark: SparkSession, base_dir: str, seed: int = SEED,
 
 # ---------------------------------------------------------------- publishing
 
+_IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+
+
 def publish(spark: SparkSession, tables: dict[str, DataFrame], namespace: str, location: str) -> DataFrame:
     """Overwrite each table in ``namespace`` (created if absent) and count it back from the catalog."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
+    for name in (namespace, *tables):
+        if not _IDENTIFIER.match(name):
+            raise ValueError(f"not a plain identifier: {name!r}")
+    if "'" in location:
+        raise ValueError("location may not contain a quote")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
     for name, df in tables.items():
         df.write.mode("overwrite").format("parquet").saveAsTable(f"{namespace}.{name}")
     return count_tables({name: spark.table(f"{namespace}.{name}") for name in tables})

@@ -122,3 +122,9 @@ def test_publishing_twice_changes_nothing(spark, sf001, tmp_path):
     assert first == second
     assert rows() == before
     assert dict(first)["fact_transacciones"] == spark.read.parquet(f"{sf001}/fact_transacciones.parquet").count()
+
+
+def test_publish_rejects_odd_names(spark, sf001, tmp_path):
+    import pytest
+    with pytest.raises(ValueError):
+        generate.publish_tables(spark, sf001, "bad name; drop", str(tmp_path / "w"))
