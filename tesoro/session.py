@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -39,21 +38,44 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset (a
-    local session) is a fresh temporary folder taken and registered.
+    It is ``spark.checkpoint.dir``, or else the folder the session was given with
+    ``setCheckpointDir``. Only a local session may have neither: it takes a new
+    temporary folder. On a cluster a folder of one machine would be lost on the
+    others, so a session without a shared one is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(context.applicationId)
     if not root:
-        app = spark.sparkContext.applicationId
-        root = _LOCAL_ROOTS.get(app)
-        if root is None:
-            root = tempfile.mkdtemp(prefix="tesoro-")
-            _LOCAL_ROOTS[app] = root
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "lineage"))
+        root = context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = _LOCAL_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="tesoro-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{root.rstrip('/')}/lineage")
     return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
     return f"{work_root(spark)}/tesoro/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame as a Parquet table in the work folder and read it back.
+
+    This cuts the lineage like a checkpoint, and computes the frame once where
+    ``checkpoint`` computes it twice. The planner then also knows the table's
+    size, so it broadcasts the table only where that is small.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any store that Spark can read."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

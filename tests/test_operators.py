@@ -104,3 +104,15 @@ def test_split_hot_join_equals_plain_join(spark):
         want = sorted(map(tuple, fact.join(dim, "k", how).select("k", "v", "a").collect()),
                       key=lambda r: (str(r[0]), r[1]))
         assert got == want
+
+
+def test_components_of_a_long_chain_a_star_and_loops(spark):
+    from tesoro.operators.components import connected_components
+
+    order = list(range(5001))
+    random.Random(9).shuffle(order)
+    edges = list(zip(order, order[1:])) + [(9000, 9001 + i) for i in range(300)] + [(7000, 7000), (None, 8000), (9001, 9000)]
+    got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
+    expected = {n: 0 for n in order} | {n: 9000 for n in range(9000, 9301)}
+    assert got == expected
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
