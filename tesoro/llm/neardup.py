@@ -17,8 +17,8 @@ nothing. Documents with the same set are one class and go on as one.
    in proportion to the region.
 4. Proposed pairs are confirmed on their full sets, and confirmed links joined to
    components.
-5. The search repeats among classes that share a region but not a component, now
-   with every plausible partner, until no pair is left untested.
+5. The search repeats among classes that share a region but not a component, with
+   more partners each, until it confirms no further link.
 
 Rows without an id cannot be named by others: they are linked with nothing and
 kept. Rows that share an id are one node of the link graph.
@@ -157,26 +157,29 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(ids[at])], names=["tree", "first", "id"])
 
 
-def propose(signs: np.ndarray, component: np.ndarray, partners: int | None, least: float) -> np.ndarray:
-    """Index pairs of a region worth confirming, between different components.
+def propose(signs: np.ndarray, component: np.ndarray, partners: int, least: float) -> np.ndarray:
+    """Index pairs of a region worth confirming, all between different components.
 
-    ``partners`` limits the pairs to each row's best ones and the one with the row most like all others;
-    without it every plausible pair is proposed.
+    Every row proposes its ``partners`` best matches and the row most like all others. Once some rows form a
+    component, the largest one proposes nothing: any pair that leaves it has its other end in a smaller one.
     """
     low = (signs & 0xFF).astype(np.uint8)
     alike = np.stack([(low == row).mean(axis=1) for row in low])
     apart = component[:, None] != component[None, :]
     good = apart & (alike >= least)
-    if partners is not None and len(low) > partners + 1:
+    if len(low) > partners + 1:
         best = np.argpartition(-np.where(apart, alike, -1), partners - 1, axis=1)[:, :partners]
         chosen = np.zeros_like(good)
         np.put_along_axis(chosen, best, True, axis=1)
         chosen[:, alike.sum(axis=1).argmax()] = True
         good &= chosen
-    return np.argwhere(good)
+    names, count = np.unique(component, return_counts=True)
+    if count.max() > 1:
+        good[component == names[count.argmax()]] = False
+    return np.unique(np.sort(np.argwhere(good), axis=1), axis=0)
 
 
-def _pairs(members: DataFrame, partners: int | None, least: float) -> DataFrame:
+def _pairs(members: DataFrame, partners: int, least: float) -> DataFrame:
     """Distinct pairs (a, b) proposed by the regions; a region's rows are few enough to hold as one list."""
     grouped = members.groupBy("tree", "first").agg(F.collect_list(F.struct("id", "component", "signature")).alias("rows"))
 
@@ -244,7 +247,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
     links = tested = None
     labels = signed.select("id", F.col("id").alias("component")).limit(0)
-    partners: int | None = PARTNERS
+    partners = PARTNERS
     while True:
         known = signed.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "signature")
         pairs = _pairs(members.join(known, "id"), partners, percent / 100 - SLACK)
@@ -256,11 +259,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         found = materialize(_confirm(pairs, source, size, percent), "links")
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
-        if not found.isEmpty():
-            labels = materialize(connected_components(links).withColumnRenamed("node", "id"), "components")
-        elif partners is None:
+        if found.isEmpty():
             break
-        partners = None
+        labels = materialize(connected_components(links).withColumnRenamed("node", "id"), "components")
+        partners = 2 * PARTNERS
 
     groups = classes.join(labels.withColumnRenamed("id", "class"), "class", "left")
     groups = materialize(groups.where((F.col("copies") > 1) | F.col("component").isNotNull())
