@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import fresh_dir, materialize
+from .arrowmap import free_name
 from .store import locate
 from .textscan import mix
 
@@ -152,20 +153,22 @@ def _write_shards(folder: str, tokenizer: str, end_id: int):
     return run
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, key: str | None = "doc_id", text: str = "text",
+def file_positions(docs: DataFrame, name: str = "position") -> DataFrame:
+    """``docs``, which must come straight from files, plus each row's number in the order of the files and their rows."""
+    file = F.col("_metadata.file_path")
+    sizes = docs.select(file.alias("_file"), F.col("_metadata.row_index").alias("_row")).groupBy("_file").agg((F.max("_row") + 1).alias("_n"))
+    before = materialize(sizes.select("_file", (F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")).alias("_before")), "file_rows")
+    rows = docs.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row")).join(before, "_file")
+    return rows.select(*docs.columns, (F.col("_before") + F.col("_row")).alias(name))
+
+
+def write_tokens(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text",
                  end_id: int = END_ID) -> DataFrame:
     """Write the token ids of ``docs`` in key order and return the manifest: a row for each shard, with its start.
 
-    ``tokenizer`` is the tokenizer's JSON text. With ``key`` None the documents, which must come from files, keep the
-    order of their files and rows and are numbered from 0.
+    ``tokenizer`` is the tokenizer's JSON text.
     """
-    if key is None:
-        source = docs.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"), F.col(text).alias("text"))
-        files = source.groupBy("file").agg((F.max("row") + 1).alias("n"))
-        files = materialize(files.select("file", (F.sum("n").over(Window.orderBy("file")) - F.col("n")).alias("before")), "file_rows")
-        rows = source.join(files, "file").select((F.col("before") + F.col("row")).alias("key"), "text")
-    else:
-        rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     ordered = rows.repartitionByRange("key").sortWithinPartitions("key")
     shards = materialize(ordered.mapInArrow(
         _write_shards(folder, tokenizer, end_id),
@@ -225,10 +228,22 @@ def read_documents(manifest: DataFrame) -> DataFrame:
     return manifest.select("path", "start").repartition("path").mapInArrow(run, "key long, start long, n_tokens long, ids_crc32 long")
 
 
+def read_tokenizer(path: str | None = None) -> str:
+    """A tokenizer's JSON text; the file defaults to one in ``TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+        return file.read()
+
+
+def write_in_file_order(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Write token files that keep the order of ``docs``' own files, and read them back: position, key, place and sum."""
+    position = free_name(docs, "position")
+    numbered = file_positions(docs, position)
+    found = read_documents(write_tokens(numbered, folder, tokenizer, position, text)).withColumnRenamed("key", "position")
+    return found.join(numbered.select(F.col(position).alias("position"), F.col(key).alias("doc_id")), "position")
+
+
 def document_tokens(spark: SparkSession, base_dir: str, tokenizer: str | None = None, folder: str | None = None) -> DataFrame:
-    """Write the documents' token files and read every document back; the tokenizer defaults to one in ``TOKENIZER_DIR``."""
-    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
-        model = file.read()
+    """Write the documents' token files and read every document back."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    manifest = write_tokens(docs, folder or fresh_dir(spark, "tokens"), model)
+    manifest = write_tokens(docs, folder or fresh_dir(spark, "tokens"), read_tokenizer(tokenizer))
     return read_documents(manifest).withColumnRenamed("key", "doc_id")

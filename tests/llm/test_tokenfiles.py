@@ -52,9 +52,10 @@ def test_files_hold_the_ids_of_whole_texts(spark):
     assert t.read_documents(t.write_tokens(frame.limit(0), folder, model())).count() == 0
 
 
-def test_documents_without_a_key_keep_the_order_of_their_files(spark):
+def test_files_can_keep_the_order_of_their_source(spark):
     folder = tempfile.mkdtemp(prefix="tokens-")
-    spark.range(100).selectExpr("concat('w', id) as text").repartition(3).write.parquet(f"{folder}/docs")
+    spark.range(100).selectExpr("999 - id as doc_id", "concat('w', id) as text", "1 as position").repartition(3).write.parquet(f"{folder}/docs")
     docs = spark.read.parquet(f"{folder}/docs")
-    got = t.read_documents(t.write_tokens(docs, f"{folder}/ids", model(), key=None)).orderBy("start").collect()
-    assert [r["key"] for r in got] == list(range(100))
+    got = t.write_in_file_order(docs, f"{folder}/ids", model()).orderBy("start").collect()
+    order = [r["doc_id"] for r in t.file_positions(docs, "at").orderBy("at").collect()]
+    assert [r["position"] for r in got] == list(range(100)) and [r["doc_id"] for r in got] == order
