@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tesoro.llm import decontaminate, neardup
-from tesoro.session import materialize
+from tesoro.llm import decontaminate, langid, mixing, neardup, tokenfiles
+from tesoro.session import fresh_dir, materialize
+
+
+def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with at least one letter, in a language that the labels know."""
+    return langid.keep_known(docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -18,9 +23,22 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
+def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, in an order that interleaves their sources by weight; the files keep that order."""
+    return mixing.mix(docs)
+
+
+def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids written in the mixed order, and where each document's ids stand."""
+    return tokenfiles.write_in_file_order(docs, fresh_dir(spark, "corpus_tokens"), tokenfiles.read_tokenizer())
+
+
 STAGES = [
+    ("language identification", known_languages),
     ("near-duplicate removal", one_of_each_group),
     ("benchmark decontamination", without_benchmarks),
+    ("source mixing", mixed_sources),
+    ("token output", token_files),
 ]
 
 
