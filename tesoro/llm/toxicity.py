@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from . import linear
 from . import textscan as ts
 from .arrowmap import add_struct
-from .quality import calibrate
+from .textquality import calibrate
 
 #: Labelled documents used for each label.
 TEXTS_PER_LABEL = 1500

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tesoro.llm import langid, quality, toxicity
+from tesoro.llm import langid, textquality, toxicity
 from tesoro.llm import textscan as ts
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -27,7 +27,7 @@ def test_base_counts_equal_a_plain_count():
     texts = ["".join(rng.choice(["a", "b", "é#", "日", "x y", "|"]) + rng.choice([" ", "\n", "\t", "\n\n", "\x85", "\r\n"])
                      for _ in range(rng.choice([0, 2, 9, 200]))) for _ in range(150)] + [None, "", "\n", " a\n a\na"]
     for block_bytes in (50, 1 << 20):
-        got = [np.stack(quality.base_counts(b), axis=1) for b in ts.blocks(pa.array(texts), block_bytes)]
+        got = [np.stack(textquality.base_counts(b), axis=1) for b in ts.blocks(pa.array(texts), block_bytes)]
         assert np.concatenate(got).tolist() == [plain_counts(t) for t in texts]
 
 
@@ -67,9 +67,9 @@ def test_quality_of_unseen_texts(spark):
     rows = [(k, good() if k % 3 else re.sub(" ", "## ", good()).upper()) for k in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     ratings = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(150)] + [(None, 1), (3, None)], "doc_id long, quality int")
-    kept = quality.keep_good(docs, ratings)
+    kept = textquality.keep_good(docs, ratings)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {k for k in range(300) if k % 3}
-    odd = quality.with_quality(spark.createDataFrame([(1, None), (2, "few words")], docs.schema), None, "q").collect()
+    odd = textquality.with_quality(spark.createDataFrame([(1, None), (2, "few words")], docs.schema), None, "q").collect()
     assert [r["q"]["kept"] for r in odd] == [False, False]
 
 
