@@ -23,6 +23,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,8 @@ from .textscan import mix
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
-#: Distinct words whose ids a task remembers at once.
-REMEMBERED = 400_000
+#: Distinct words whose ids a Python worker remembers at once.
+REMEMBERED = 1_000_000
 KEYS_PER_BUCKET = 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -116,9 +117,15 @@ class Encoder(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str) -> Encoder:
+    """The encoder of this Python worker, which serves many tasks one after the other."""
+    return Encoder(tokenizer)
+
+
 def _write_shards(folder: str, tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sizes, keys, path = Encoder(tokenizer), [], [], f"{folder}/{uuid.uuid4().hex}.ids"
+        encoder, sizes, keys, path = worker_encoder(tokenizer), [], [], f"{folder}/{uuid.uuid4().hex}.ids"
         end = np.array([end_id], encoder.width).tobytes()
         files, place = locate(path)
         files.create_dir(place.rpartition("/")[0], recursive=True)
