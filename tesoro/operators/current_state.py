@@ -10,12 +10,12 @@ movement_seq wins) makes a repeated or resumed batch change nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date
+from ..session import materialize, path_exists
+from .partitions import read_partitions, replace_partitions
 
 VERSION_FIELDS = ["customer_id", "posting_ts", "amount", "currency", "status", "narrative", "op", "batch_id"]
 STATE_COLUMNS = ["transaction_id", "customer_id", "posting_ts", "amount", "currency", "status", "narrative", "op",
@@ -48,53 +48,43 @@ def current_state(movements: DataFrame, fields: list[str] | None = None) -> Data
                        utc_date("_v.posting_ts").alias("posting_day"))
 
 
-def _state_exists(spark: SparkSession, state_dir: str) -> bool:
-    path = state_dir[len("file:"):] if state_dir.startswith("file:") else state_dir
-    if "://" not in path:
-        return os.path.isdir(path) and any(n.startswith("posting_day=") for n in os.listdir(path))
-    try:
-        spark.read.parquet(state_dir).limit(1).count()
-        return True
-    except Exception:
-        return False
-
-
-def merge_into_state(spark: SparkSession, movements: DataFrame, state_dir: str,
-                     track_moved: bool = True) -> DataFrame:
+def merge_into_state(spark: SparkSession, movements: DataFrame, state_dir: str, track_moved: bool = True,
+                     journal: str | None = None) -> DataFrame:
     """Merge postings into the state table; returns the posting days that were rewritten.
 
     The days a merge rewrites are the posting days of the incoming versions
     and, with ``track_moved``, the days where those transactions were stored
     before; finding those reads the state's transaction_id column. A source
     whose postings never change day can turn it off, so a merge reads only the
-    partitions of its own days. The returned day list is checkpointed, so it
-    stays valid after the state has changed.
+    partitions of its own days.
+
+    ``journal`` is a folder for the list of days, written before the state
+    changes. A merge repeated after a failure finds there the days that it can no
+    longer see in the state.
     """
-    incoming = latest_versions(movements).select(*STATE_COLUMNS).persist()
-    try:
-        days = incoming.select("posting_day").distinct()
-        merged = incoming
-        if _state_exists(spark, state_dir):
-            existing = spark.read.parquet(state_dir).select(*STATE_COLUMNS)
-            if track_moved:
-                moved_from = existing.join(incoming.select("transaction_id"), "transaction_id", "left_semi").select(
-                    "posting_day")
-                days = days.unionByName(moved_from).distinct()
-            days = days.checkpoint()
-            old = existing.join(F.broadcast(days), "posting_day", "left_semi")
-            winners = old.unionByName(incoming).groupBy("transaction_id").agg(F.max(F.struct(
-                "last_movement_seq", *[c for c in STATE_COLUMNS if c not in ("transaction_id", "last_movement_seq")]))
-                .alias("_v"))
-            merged = winners.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in STATE_COLUMNS[1:]])
-        else:
-            days = days.checkpoint()
-        (merged.repartition("posting_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("posting_day").parquet(state_dir))
-        return days
-    finally:
-        incoming.unpersist()
+    incoming = materialize(latest_versions(movements).select(*STATE_COLUMNS), "incoming_postings")
+    days = incoming.select("posting_day").distinct()
+    merged, old = incoming, None
+    if path_exists(spark, state_dir):
+        existing = read_partitions(spark, state_dir, incoming.schema)
+        if track_moved:
+            days = days.unionByName(existing.join(incoming.select("transaction_id"), "transaction_id", "left_semi")
+                                    .select("posting_day"))
+        old = existing
+    if journal is not None and path_exists(spark, f"{journal}/_SUCCESS"):
+        days = days.unionByName(spark.read.schema(days.schema).parquet(journal))
+    days = materialize(days.distinct(), "touched_days")
+    if journal is not None and not path_exists(spark, f"{journal}/_SUCCESS"):
+        days.write.mode("overwrite").parquet(journal)
+    if old is not None:
+        winners = old.join(F.broadcast(days), "posting_day", "left_semi").unionByName(incoming).groupBy("transaction_id").agg(
+            F.max(F.struct("last_movement_seq", *[c for c in STATE_COLUMNS if c not in ("transaction_id", "last_movement_seq")]))
+            .alias("_v"))
+        merged = winners.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in STATE_COLUMNS[1:]])
+    replace_partitions(merged, "posting_day", days, state_dir)
+    return days
 
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The live rows of a state table."""
-    return spark.read.parquet(state_dir).where(F.col("op") != "D").select(*OUTPUT_COLUMNS, "posting_day")
+    return read_partitions(spark, state_dir).where(F.col("op") != "D").select(*OUTPUT_COLUMNS, "posting_day")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 HOT_SHARE = 0.01
 
 
@@ -33,7 +35,7 @@ def split_hot_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
     is cheaper to count than a derived fact); which keys are marked hot only
     changes the work split, never the result.
     """
-    hot = F.broadcast(hot_keys(key_source if key_source is not None else fact, key, hot_share).checkpoint())
+    hot = F.broadcast(materialize(hot_keys(key_source if key_source is not None else fact, key, hot_share), "hot_keys"))
     hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
     hot_part = fact.join(hot, key, "left_semi").join(hot_dim, key, how)
     cold_part = fact.join(hot, key, "left_anti").join(dim, key, how)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from ..functions.dates import date_spine, lit_date, utc_date, yyyymmdd
 from ..functions.money import money_sum
 from ..operators.dedup import distinct_transactions
 from ..operators.current_state import OUTPUT_COLUMNS, current_state, merge_into_state, read_state
-from ..session import fresh_dir, work_root
+from ..session import fresh_dir, materialize, path_exists, work_root
 from ..sources.tables import ROW_ID, SCHEMAS, read_table
 
 CORE_COLUMNS = SCHEMAS["core_movimientos"].fieldNames()
@@ -34,7 +33,8 @@ def validate_movements(core: DataFrame) -> DataFrame:
     change the output.
     """
     c = F.col
-    keyed = core.withColumn("_h", F.xxhash64(*CORE_COLUMNS))
+    missing = F.concat(*(c(k).isNull().cast("string") for k in CORE_COLUMNS))  # the hash itself passes over NULLs
+    keyed = core.withColumn("_h", F.xxhash64(missing, *CORE_COLUMNS))
     first = (keyed.groupBy(F.col("movement_seq").alias("_f_seq"), F.col("_h").alias("_f_h"))
              .agg(F.min(ROW_ID).alias("_first")))
     joined = keyed.join(first, c("movement_seq").eqNullSafe(c("_f_seq")) & (c("_h") == c("_f_h"))).select(
@@ -54,11 +54,15 @@ def validate_movements(core: DataFrame) -> DataFrame:
     return out.select(*CORE_COLUMNS, (F.size("failed_rules") == 0).alias("valid"), "failed_rules")
 
 
-def validate_core_extract(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Validate posting batches on arrival; failing rows go to a quarantine table, valid rows pass on."""
-    checked = validate_movements(read_table(spark, base_dir, "core_movimientos", row_ids=True))
-    if quarantine_dir is not None:
-        checked.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine_dir)
+def validate_core_extract(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate posting batches on arrival: failing rows go to ``quarantine``, valid rows pass on to ``valid``.
+
+    Both are tables in ``out_dir``; the result holds the rows of both.
+    """
+    root = out_dir or fresh_dir(spark, "core_extract")
+    checked = materialize(validate_movements(read_table(spark, base_dir, "core_movimientos", row_ids=True)), "checked_postings")
+    checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{root}/quarantine")
+    checked.where("valid").select(*CORE_COLUMNS).write.mode("overwrite").parquet(f"{root}/valid")
     return checked
 
 
@@ -81,34 +85,28 @@ def _progress_dir(state_dir: str) -> str:
     return state_dir.rstrip("/") + "_progress"
 
 
-def applied_batches(spark: SparkSession, state_dir: str) -> int | None:
-    """The last batch_id whose merge completed, or None."""
+def applied_batches(spark: SparkSession, state_dir: str) -> set[int]:
+    """The batch_ids whose merge completed."""
     path = _progress_dir(state_dir)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and not os.path.isdir(local):
-        return None
-    try:
-        row = spark.read.parquet(path).agg(F.max("batch_id")).first()
-    except Exception:
-        return None
-    return row[0]
+    return {r[0] for r in spark.read.parquet(path).distinct().collect()} if path_exists(spark, path) else set()
 
 
 def merge_core_batches(spark: SparkSession, movements: DataFrame, state_dir: str,
                        batches_per_merge: int = 1) -> DataFrame:
     """Apply posting batches in ascending batch_id to the current-state table and return its live rows.
 
-    Batches at or below the last completed one are skipped, so a stopped run
-    resumes where it left off. A merge may take several consecutive batches at
-    once: the winning version is the same either way.
+    Batches applied before are skipped, so a stopped run resumes where it left
+    off, and a batch that arrives after later ones is still applied. A merge may
+    take several batches at once: the winning version is the same either way.
     """
     done = applied_batches(spark, state_dir)
-    pending = movements if done is None else movements.where(F.col("batch_id") > done)
-    batch_ids = [r[0] for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
+    batch_ids = [r[0] for r in movements.select("batch_id").distinct().orderBy("batch_id").collect() if r[0] not in done]
     for i in range(0, len(batch_ids), max(1, batches_per_merge)):
-        chunk = batch_ids[i:i + batches_per_merge]
-        merge_into_state(spark, pending.where(F.col("batch_id").isin(*chunk)), state_dir)
-        (spark.createDataFrame([(int(chunk[-1]),)], "batch_id bigint").write.mode("append")
+        chunk = batch_ids[i:i + max(1, batches_per_merge)]
+        named = [b for b in chunk if b is not None]
+        own = F.col("batch_id").isin(*named)
+        merge_into_state(spark, movements.where(own | F.col("batch_id").isNull() if None in chunk else own), state_dir)
+        (spark.createDataFrame([(b,) for b in chunk], "batch_id bigint").write.mode("append")
          .parquet(_progress_dir(state_dir)))
     return read_state(spark, state_dir).select(*OUTPUT_COLUMNS)
 

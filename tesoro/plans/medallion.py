@@ -20,8 +20,9 @@ from ..functions.dates import lit_date, month_start
 from ..functions.money import money_sum
 from ..functions.text import canonical_form
 from ..operators.broadcast import bounded_broadcast
+from ..operators.partitions import read_partitions, replace_partitions
 from ..operators.skew import split_hot_join
-from ..session import fresh_dir
+from ..session import fresh_dir, materialize, path_exists
 from ..sources.ingest import read_fitting
 from ..sources.tables import ROW_ID, SCHEMAS, read_table, table_path, with_row_id
 
@@ -34,18 +35,17 @@ def ingest_bronze(spark: SparkSession, source: str, bronze_dir: str, batch_id: i
                   rejects_dir: str | None = None) -> DataFrame:
     """Load the fitting files of ``source`` into the bronze table as batch ``batch_id``.
 
-    The bronze table is partitioned by batch_id and written with dynamic
-    partition overwrite: loading a batch again replaces it. Rejected files and
+    The bronze table is partitioned by batch_id: loading a batch again
+    replaces it, also when no file fits any more. Rejected files and
     their reasons go to ``rejects_dir``.
     """
     schema = SCHEMAS["fact_transacciones"]
     rows, rejected = read_fitting(spark, source, schema)
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(bronze_dir))
+    batch = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "batch_id", batch, bronze_dir)
     if rejects_dir is not None:
-        rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(rejects_dir)
-    bronze = spark.read.parquet(bronze_dir).where(F.col("batch_id") == batch_id)
+        replace_partitions(rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "batch_id", batch, rejects_dir)
+    bronze = read_partitions(spark, bronze_dir).where(F.col("batch_id") == batch_id)
     return bronze.select(*TX_COLUMNS, "source_file", F.col("batch_id").cast("bigint"))
 
 
@@ -253,13 +253,13 @@ def _clean(result: DataFrame) -> DataFrame:
     return result.where(~F.col("quarantined")).drop("quarantined", "failed_rules")
 
 
-def write_gold(gold: DataFrame, gold_dir: str) -> None:
-    (gold.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(gold_dir))
+def write_gold(gold: DataFrame, months: DataFrame, gold_dir: str) -> None:
+    """Replace the gold rows of ``months``."""
+    replace_partitions(gold, "month", months, gold_dir)
 
 
 def read_gold(spark: SparkSession, gold_dir: str) -> DataFrame:
-    g = spark.read.parquet(gold_dir)
+    g = read_partitions(spark, gold_dir)
     return g.select(F.col("month").cast("date").alias("month"), "country_code", "segment", "channel",
                     "transactions", "amount")
 
@@ -274,7 +274,10 @@ def medallion_gold_activity(spark: SparkSession, base_dir: str, out_dir: str | N
                  f"{root}/silver_transactions", f"{root}/quarantine_transactions")
     gold = gold_activity(spark.read.parquet(f"{root}/silver_transactions"), spark.read.parquet(
         f"{root}/silver_customers"))
-    gold.write.mode("overwrite").partitionBy("month").parquet(f"{root}/gold")
+    months = spark.read.parquet(f"{root}/silver_transactions").select(month_start("transaction_date").alias("month"))
+    if path_exists(spark, f"{root}/gold"):
+        months = months.unionByName(read_gold(spark, f"{root}/gold").select("month"))
+    write_gold(gold, months, f"{root}/gold")
     return read_gold(spark, f"{root}/gold")
 
 
@@ -293,12 +296,12 @@ def refresh_gold(spark: SparkSession, transactions: DataFrame, customers: DataFr
                                                       "customer_id", "left_semi")
                                     .where(F.col("transaction_date").isNotNull())
                                     .select(month_start("transaction_date").alias("month")))
-    months = months.distinct().checkpoint()
+    months = materialize(months.distinct(), "gold_months")
     scoped = with_row_id(transactions).withColumn("_m", month_start("transaction_date")).join(
         F.broadcast(months.withColumnRenamed("month", "_m")), "_m", "left_semi").drop("_m")
     clean_tx = _clean(silver_transactions(scoped, customers))
     clean_customers = _clean(silver_customers(with_row_id(customers)))
-    write_gold(gold_activity(clean_tx, clean_customers), gold_dir)
+    write_gold(gold_activity(clean_tx, clean_customers), months, gold_dir)
     return read_gold(spark, gold_dir)
 
 
@@ -333,19 +336,22 @@ FROM t JOIN c USING (customer_id) WHERE t.status = 'Aprobada' GROUP BY 1, 2, 3,
 
 def nightly_load(spark: SparkSession, source: DataFrame, target_dir: str, reject_dir: str,
                  dates: list[dt.date] | None = None) -> DataFrame:
-    """Replace the target days in ``dates`` (all dated days when None) with the source rows of those days.
+    """Replace the target days in ``dates`` with the source rows of those days; None means all days of source and target.
 
-    The target is partitioned by transaction_date and written with dynamic
-    partition overwrite, so other days are untouched and a rerun changes
-    nothing. Rows without a date go to the reject table.
+    A day without source rows ends up empty. Other days are untouched and a rerun
+    changes nothing. Rows without a date go to the reject table.
     """
     source.where(F.col("transaction_date").isNull()).write.mode("overwrite").parquet(reject_dir)
     rows = source.where(F.col("transaction_date").isNotNull())
     if dates is not None:
         rows = rows.where(F.col("transaction_date").isin(*dates))
-    (rows.repartition("transaction_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("transaction_date").parquet(target_dir))
-    target = spark.read.parquet(target_dir)
+        days = spark.createDataFrame([(d,) for d in dates], "transaction_date date")
+    else:
+        days = rows.select("transaction_date")
+        if path_exists(spark, target_dir):
+            days = days.unionByName(read_partitions(spark, target_dir).select(F.col("transaction_date").cast("date")))
+    replace_partitions(rows, "transaction_date", days, target_dir)
+    target = read_partitions(spark, target_dir)
     return target.select(*[F.col(c).cast("date").alias(c) if c == "transaction_date" else F.col(c)
                            for c in TX_COLUMNS])
 
@@ -355,14 +361,16 @@ def nightly_load_transactions(spark: SparkSession, base_dir: str, target_dir: st
     """Load every dated transaction into the day-partitioned target in batches of whole months."""
     root = target_dir or fresh_dir(spark, "nightly")
     source = read_table(spark, base_dir, "fact_transacciones")
-    months = [r[0] for r in source.where(F.col("transaction_date").isNotNull())
+    dated = source.select("transaction_date")
+    if path_exists(spark, f"{root}/target"):
+        dated = dated.unionByName(read_partitions(spark, f"{root}/target").select(F.col("transaction_date").cast("date")))
+    months = [r[0] for r in dated.where(F.col("transaction_date").isNotNull())
               .select(month_start("transaction_date").alias("m")).distinct().orderBy("m").collect()]
     result = None
     for i in range(0, len(months), months_per_batch):
-        group = months[i:i + months_per_batch]
-        days = source.where(month_start("transaction_date").isin(*group)).select("transaction_date").distinct()
-        batch_days = [r[0] for r in days.collect()]
-        result = nightly_load(spark, source, f"{root}/target", f"{root}/rejects", batch_days)
+        days = [m + dt.timedelta(k) for m in months[i:i + months_per_batch] for k in range(31)
+                if (m + dt.timedelta(k)).month == m.month]
+        result = nightly_load(spark, source, f"{root}/target", f"{root}/rejects", days)
     return result if result is not None else source.limit(0)
 
 

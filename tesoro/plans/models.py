@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -20,7 +19,7 @@ from ..functions.draws import seeded_uniform
 from ..functions.money import money_sum, zero_total
 from ..operators.auc import grouped_auc
 from ..operators.dedup import distinct_transactions, resolve_customers
-from ..session import fresh_dir
+from ..session import fresh_dir, materialize, path_exists
 from ..sources.tables import read_table
 
 TEST_SHARE = 0.2
@@ -114,8 +113,8 @@ def default_pipeline() -> Pipeline:
 
 def train_default_model(features: DataFrame, model_dir: str, seed: int = SEED) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training split of labelled customers, save the model, return (model, scored test rows)."""
-    labelled = _model_input(with_split(features, seed).where(F.col("label").isNotNull())).withColumn(
-        "_label", F.col("label").cast("double")).checkpoint()
+    labelled = materialize(_model_input(with_split(features, seed).where(F.col("label").isNotNull())).withColumn(
+        "_label", F.col("label").cast("double")), "labelled_customers")
     model = default_pipeline().fit(labelled.where(~F.col("is_test")))
     model.write().overwrite().save(model_dir)
     test = score(model, labelled.where(F.col("is_test")))
@@ -141,7 +140,7 @@ def credit_score_model(spark: SparkSession, base_dir: str, model_dir: str | None
 
 
 def _load_or_train(spark: SparkSession, base_dir: str, features: DataFrame, model_dir: str | None) -> PipelineModel:
-    if model_dir and os.path.isdir(model_dir.replace("file:", "")):
+    if model_dir and path_exists(spark, model_dir):
         return PipelineModel.load(model_dir)
     model, _ = train_default_model(features, model_dir or fresh_dir(spark, "credit_model"))
     return model
@@ -178,8 +177,8 @@ def customer_clusters(spark: SparkSession, base_dir: str, k: int = 5, seed: int
     cols = ["_num_credit_score", "_num_tenure_days", "_num_loans", "_num_tx_90d", "_log_original_total",
             "_log_balance_total", "_log_amount_90d"]
     assembled = VectorAssembler(inputCols=cols, outputCol="_raw").transform(features)
-    scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(
-        assembled).transform(assembled).checkpoint()
+    scaled = materialize(StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(
+        assembled).transform(assembled), "scaled_features")
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster").fit(scaled)
     return model.transform(scaled).select("customer_id", "segment", "country_code", "credit_score", "loans",
                                           "balance_total", "tx_90d", F.col("cluster").cast("int"))

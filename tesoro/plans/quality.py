@@ -194,9 +194,9 @@ def dq_audit(spark: SparkSession, base_dir: str, history_dir: str | None = None,
 
 
 # Identifier patterns: whole value, case-sensitive.
-CUSTOMER_ID_PATTERN = r"^BANK-([A-Z]{2})-CLI-[0-9]{6,}$"
-BRANCH_ID_PATTERN = r"^SUC-([A-Z]{2})-[0-9]{4,}$"
-LOAN_ID_PATTERN = r"^BANK-([A-Z]{2})-([A-Z]{3})-[0-9]{6,}$"
+CUSTOMER_ID_PATTERN = r"^BANK-([A-Z]{2})-CLI-[0-9]{6,}\z"
+BRANCH_ID_PATTERN = r"^SUC-([A-Z]{2})-[0-9]{4,}\z"
+LOAN_ID_PATTERN = r"^BANK-([A-Z]{2})-([A-Z]{3})-[0-9]{6,}\z"
 
 
 def _id_issues(df: DataFrame, table: str, id_col: str, pattern: str, extra_ok: Column | None = None) -> DataFrame:

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from ..config import APPROVED
 from ..functions.money import money_sum
 from ..operators.current_state import merge_into_state, read_state
+from ..operators.partitions import read_partitions, replace_partitions
 from ..plans.aml import REPORTING_THRESHOLD, structuring_alerts
+from ..session import materialize, path_exists
 from ..sources.tables import SCHEMAS
 
 CORE_SCHEMA = SCHEMAS["core_movimientos"]
@@ -30,19 +32,6 @@ def core_feed(spark: SparkSession, source_dir: str, files_per_trigger: int = 4)
             .parquet(source_dir))
 
 
-def _dynamic(df: DataFrame, column: str, path: str) -> None:
-    (df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).count()
-        return True
-    except Exception:
-        return False
-
-
 def _run(stream: DataFrame, handler, checkpoint_dir: str) -> None:
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
@@ -58,19 +47,19 @@ def run_core_bronze(spark: SparkSession, source_dir: str, bronze_dir: str, check
     new ones, without duplicates.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        incoming = batch.select(*CORE_COLUMNS).checkpoint()
+        incoming = materialize(batch.select(*CORE_COLUMNS), "incoming_movements")
         touched = incoming.select("batch_id").distinct()
         merged = incoming
-        if _exists(spark, bronze_dir):
-            stored = spark.read.parquet(bronze_dir).join(F.broadcast(touched), "batch_id", "left_semi")
+        if path_exists(spark, bronze_dir):
+            stored = read_partitions(spark, bronze_dir, CORE_SCHEMA).join(F.broadcast(touched), "batch_id", "left_semi")
             merged = stored.select(*CORE_COLUMNS).unionByName(incoming)
-        _dynamic(merged.dropDuplicates(["movement_seq"]).checkpoint(), "batch_id", bronze_dir)
+        replace_partitions(merged.dropDuplicates(["movement_seq"]), "batch_id", touched, bronze_dir)
 
     _run(core_feed(spark, source_dir, files_per_trigger), handle, checkpoint_dir)
 
 
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return spark.read.parquet(bronze_dir).select(*CORE_COLUMNS)
+    return read_partitions(spark, bronze_dir, CORE_SCHEMA).select(*CORE_COLUMNS)
 
 
 def run_daily_posting_totals(spark: SparkSession, source_dir: str, state_dir: str, totals_dir: str,
@@ -79,24 +68,21 @@ def run_daily_posting_totals(spark: SparkSession, source_dir: str, state_dir: st
 
     Each micro-batch is merged into the current-state table; the posting days
     it rewrote are then totalled again from that state and replaced in the
-    totals table (days left empty are written as zero rows).
+    totals table.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        days = merge_into_state(spark, batch.select(*CORE_COLUMNS), state_dir)
+        days = merge_into_state(spark, batch.select(*CORE_COLUMNS), state_dir, journal=f"{state_dir}_touched/{epoch_id}")
         live = read_state(spark, state_dir).join(F.broadcast(days), "posting_day", "left_semi")
         totals = live.where(F.col("status") == APPROVED).groupBy("posting_day").agg(
             F.count(F.lit(1)).alias("postings"), money_sum("amount").alias("amount"))
-        full = days.join(totals, "posting_day", "left").select(
-            F.col("posting_day").alias("day"), F.coalesce("postings", F.lit(0)).cast("bigint").alias("postings"),
-            F.coalesce("amount", F.lit(0).cast("decimal(38,2)")).alias("amount"))
-        _dynamic(full, "day", totals_dir)
+        replace_partitions(totals.withColumnRenamed("posting_day", "day"), "day", days.withColumnRenamed("posting_day", "day"),
+                           totals_dir)
 
     _run(core_feed(spark, source_dir, files_per_trigger), handle, checkpoint_dir)
 
 
 def read_daily_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    t = spark.read.parquet(totals_dir)
-    return t.where(F.col("postings") > 0).select(F.col("day").cast("date").alias("day"), "postings", "amount")
+    return read_partitions(spark, totals_dir).select(F.col("day").cast("date").alias("day"), "postings", "amount")
 
 
 def run_structuring_alerts(spark: SparkSession, source_dir: str, state_dir: str, alerts_dir: str,
@@ -105,13 +91,12 @@ def run_structuring_alerts(spark: SparkSession, source_dir: str, state_dir: str,
 
     A posting on day d can change the windows ending on d .. d+6, so those
     window-end days are recomputed from the state rows of the days they cover
-    and replaced in the alerts table; a marker row keeps an emptied day's
-    partition replaced.
+    and replaced in the alerts table.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        days = merge_into_state(spark, batch.select(*CORE_COLUMNS), state_dir)
+        days = merge_into_state(spark, batch.select(*CORE_COLUMNS), state_dir, journal=f"{state_dir}_touched/{epoch_id}")
         ends = days.select(F.explode(F.sequence(F.col("posting_day"), F.date_add("posting_day", window_days - 1)))
-                           .alias("window_end")).distinct().checkpoint()
+                           .alias("window_end")).distinct()
         covered = ends.select(F.explode(F.sequence(F.date_sub("window_end", window_days - 1), F.col("window_end")))
                               .alias("posting_day")).distinct()
         live = read_state(spark, state_dir).join(F.broadcast(covered), "posting_day", "left_semi")
@@ -120,15 +105,11 @@ def run_structuring_alerts(spark: SparkSession, source_dir: str, state_dir: str,
         alerts = structuring_alerts(eligible, day="posting_day", window_days=window_days).join(
             F.broadcast(ends), "window_end", "left_semi").select(
             "customer_id", "window_end", F.col("transactions").alias("postings"), "total")
-        markers = ends.select(F.lit(None).cast("string").alias("customer_id"), "window_end",
-                              F.lit(None).cast("bigint").alias("postings"),
-                              F.lit(None).cast("decimal(38,2)").alias("total"))
-        _dynamic(alerts.unionByName(markers), "window_end", alerts_dir)
+        replace_partitions(alerts, "window_end", ends, alerts_dir)
 
     _run(core_feed(spark, source_dir, files_per_trigger), handle, checkpoint_dir)
 
 
 def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
-    a = spark.read.parquet(alerts_dir)
-    return a.where(F.col("customer_id").isNotNull()).select(
+    return read_partitions(spark, alerts_dir).select(
         "customer_id", F.col("window_end").cast("date").alias("window_end"), "postings", "total")

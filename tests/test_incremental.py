@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tesoro.operators.current_state import current_state
+from tesoro.operators.partitions import read_partitions
 from tesoro.plans import core, medallion
 from tesoro.sources.tables import SCHEMAS, read_table
 from tesoro.streaming import core_streams as cs
@@ -97,10 +98,10 @@ def test_bronze_rejects_misfit_files_and_replaces_batches(spark, sf001):
     tx.drop("currency").write.parquet(f"{src}/bad_columns")
     out = medallion.ingest_bronze(spark, src, f"{root}/bronze", 7, f"{root}/rejects")
     assert out.count() == 100 and out.where(~F.col("source_file").contains("/good/")).count() == 0
-    assert spark.read.parquet(f"{root}/rejects").count() == 2
+    assert read_partitions(spark, f"{root}/rejects").count() == 2
     medallion.ingest_bronze(spark, src, f"{root}/bronze", 7)
     medallion.ingest_bronze(spark, src, f"{root}/bronze", 8)
-    counts = dict(spark.read.parquet(f"{root}/bronze").groupBy("batch_id").count().collect())
+    counts = dict(read_partitions(spark, f"{root}/bronze").groupBy("batch_id").count().collect())
     assert counts == {7: 100, 8: 100}
 
 
@@ -156,3 +157,56 @@ def test_audit_history_changes_and_rerun_replaces(spark, sf001, odd):
             assert r["previous_failed"] == runs[(1, rule)]["failed"]
             assert r["change"] == r["failed"] - r["previous_failed"]
     assert any(r["change"] != 0 for r in out if r["run_id"] == 2)
+
+
+def test_late_batch_and_moved_posting(spark, moves):
+    state = _new_dir() + "/state"
+    core.merge_core_batches(spark, moves.where(F.col("batch_id") != 20260108), state)
+    moved = spark.createDataFrame([_mv(9, "T5", "U", "Aprobada", 3500.0, 20260112, posted=dt.datetime(2026, 1, 9, 9, tzinfo=UTC))],
+                                  SCHEMAS["core_movimientos"])
+    everything = moves.unionByName(moved)
+    got = _rows(core.merge_core_batches(spark, everything, state))
+    assert got == _rows(current_state(everything).drop("posting_day"))
+
+
+def test_stream_totals_follow_a_moved_posting(spark, moves):
+    root = _new_dir()
+    run = lambda: cs.run_daily_posting_totals(spark, f"{root}/in", f"{root}/state", f"{root}/totals", f"{root}/cp")
+    _land(spark, moves, f"{root}/in", [20260110])
+    run()
+    moved = spark.createDataFrame([_mv(9, "T5", "U", "Aprobada", 3500.0, 20260112, posted=dt.datetime(2026, 1, 9, 9, tzinfo=UTC))],
+                                  SCHEMAS["core_movimientos"])
+    moved.write.mode("append").parquet(f"{root}/in")
+    run()
+    days = {r["day"]: r["postings"] for r in cs.read_daily_totals(spark, f"{root}/totals").collect()}
+    assert days == {dt.date(2026, 1, 7): 1, dt.date(2026, 1, 9): 1}
+
+
+def test_emptied_days_months_and_batches_lose_their_rows(spark, sf001):
+    root = _new_dir()
+    tx, customers = read_table(spark, sf001, "fact_transacciones"), read_table(spark, sf001, "dim_clientes", row_ids=True)
+    day, month = dt.date(2025, 3, 1), F.trunc("transaction_date", "month")
+    medallion.nightly_load(spark, tx, f"{root}/t", f"{root}/r", [day])
+    assert medallion.nightly_load(spark, tx.where(F.col("transaction_date") != day), f"{root}/t", f"{root}/r", [day]).count() == 0
+
+    march = tx.where(month == F.lit(dt.date(2025, 3, 1)))
+    assert medallion.refresh_gold(spark, march, customers, f"{root}/gold", march).count() > 0
+    assert medallion.refresh_gold(spark, march.withColumn("status", F.lit("Rechazada")), customers, f"{root}/gold", march).count() == 0
+
+    bad = tx.limit(5).withColumn("amount", F.col("amount").cast("string"))
+    bad.write.parquet(f"{root}/bad")
+    assert medallion.ingest_bronze(spark, f"{root}/bad", f"{root}/first", 1).count() == 0
+    tx.limit(5).write.parquet(f"{root}/good")
+    assert medallion.ingest_bronze(spark, f"{root}/good", f"{root}/bronze", 1).count() == 5
+    assert medallion.ingest_bronze(spark, f"{root}/bad", f"{root}/bronze", 1).count() == 0
+
+
+def test_core_extract_is_split_into_two_tables(spark, tables):
+    write, base = tables
+    one, other = list(_mv(1, "T1", "I", "Aprobada", 5.0, 20260106)), list(_mv(1, "T1", "I", "Aprobada", 5.0, 20260106))
+    one[7], one[8], other[7], other[8] = None, "I", "I", None  # equal but for the place of the missing value
+    write("core_movimientos", [tuple(one), tuple(other), tuple(other)])
+    core.validate_core_extract(spark, base, f"{base}/out")
+    assert spark.read.parquet(f"{base}/out/valid").count() + spark.read.parquet(f"{base}/out/quarantine").count() == 3
+    replays = spark.read.parquet(f"{base}/out/quarantine").where(F.array_contains("failed_rules", "replay"))
+    assert replays.count() == 1
