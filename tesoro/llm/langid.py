@@ -72,10 +72,10 @@ def train(texts: pa.ChunkedArray, labels: list[str]) -> LanguageModel:
     code = codewords(len(languages))
     target = code[np.searchsorted(languages, labels)].astype(np.float32)
     x = linear.features(texts, GRAMS)
-    held = np.arange(len(x)) % 5 == 0
-    classifiers = linear.fit(x[~held], target[~held], GRAMS)
-    raw = x[held] @ np.concatenate(classifiers.weights) + classifiers.bias
-    wrong = ((raw * target[held] <= 0).sum(axis=0) + 1) / (held.sum() + 2)
+    known = len(x) * 4 // 5
+    classifiers = linear.fit(x[:known], target[:known], GRAMS)
+    raw = x[known:] @ np.concatenate(classifiers.weights) + classifiers.bias
+    wrong = ((raw * target[known:] <= 0).sum(axis=0) + 1) / (len(x) - known + 2)
     weight = np.log((1 - wrong) / wrong).clip(0.01)
     return LanguageModel(languages, code, weight / weight.mean(), classifiers)
 

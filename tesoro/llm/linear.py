@@ -96,15 +96,21 @@ class LinearModel:
 
 def features(texts: pa.Array | pa.ChunkedArray, kinds: Kinds) -> np.ndarray:
     """Dense feature shares of a bounded number of texts."""
-    return np.concatenate([np.concatenate([g.shares() for g in grams(b, kinds)], axis=1)
-                           for b in ts.blocks(texts, 1 << 18)])
+    out = np.empty((len(texts), (len(kinds.chars) << CHAR_BITS) + (2 * kinds.words << WORD_BITS)), dtype=np.float32)
+    for block in ts.blocks(texts, 1 << 18):
+        at = 0
+        for g in grams(block, kinds):
+            out[block.first_row:block.first_row + block.n_docs, at:at + g.dims] = g.shares()
+            at += g.dims
+    return out
 
 
 def fit(x: np.ndarray, target: np.ndarray, kinds: Kinds, steps: int = 120, ridge: float = 1e-3) -> LinearModel:
-    """Fit one classifier for each column of ``target`` (entries -1 and 1) on the rows of ``x``."""
-    spread = x.std(axis=0) + 1e-5
-    mean = x.mean(axis=0) / spread
-    x = x / spread
+    """Fit one classifier for each column of ``target`` (entries -1 and 1) on the rows of ``x``, which it scales in place."""
+    mean = x.mean(axis=0)
+    spread = np.sqrt(np.maximum(np.einsum("ij,ij->j", x, x) / len(x) - mean ** 2, 0)) + np.float32(1e-5)
+    mean = mean / spread
+    x /= spread
     w = np.zeros((x.shape[1], target.shape[1]), dtype=np.float32)
     bias = np.zeros(target.shape[1], dtype=np.float32)
     first, second = [np.zeros_like(w), np.zeros_like(bias)], [np.zeros_like(w), np.zeros_like(bias)]

@@ -92,13 +92,13 @@ def learn_quality(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text
     rows = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).where(F.col("text").isNotNull())
     table = rows.orderBy(F.xxhash64("text")).select("text", "rating").toArrow()
     good = table["rating"].to_numpy() == 1
-    held = np.arange(len(good)) % 4 == 0
-    if any(len(np.unique(part)) < 2 for part in (good[held], good[~held])):
+    known = len(good) * 3 // 4
+    if any(len(np.unique(part)) < 2 for part in (good[:known], good[known:])):
         return None
     x = linear.features(table["text"], GRAMS)
-    classifier = linear.fit(x[~held], np.where(good[~held], 1, -1)[:, None].astype(np.float32), GRAMS)
-    margin = (x[held] @ np.concatenate(classifier.weights) + classifier.bias)[:, 0]
-    return QualityModel(classifier, *calibrate(margin, good[held]))
+    classifier = linear.fit(x[:known], np.where(good[:known], 1, -1)[:, None].astype(np.float32), GRAMS)
+    margin = (x[known:] @ np.concatenate(classifier.weights) + classifier.bias)[:, 0]
+    return QualityModel(classifier, *calibrate(margin, good[known:]))
 
 
 def with_quality(docs: DataFrame, model: QualityModel | None, name: str, text: str = "text",

@@ -60,10 +60,12 @@ def forms(block: ts.Block, words: ts.Words) -> np.ndarray:
 
 def label_words(form: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Flags of the words that make documents toxic. ``toxic`` has a flag for each document."""
-    pair = np.unique(np.stack([form.ravel(), np.repeat(doc, form.shape[1]).astype(np.uint64)]), axis=1)
-    pair = pair[:, pair[0] > 0]
-    names, at, count = np.unique(pair[0], return_inverse=True, return_counts=True)
-    owner = pair[1].astype(np.int64)
+    edge = np.searchsorted(doc, np.arange(len(toxic) + 1))
+    own = [np.unique(form[a:b]) for a, b in zip(edge[:-1], edge[1:])]
+    owner = np.repeat(np.arange(len(toxic), dtype=np.int32), [len(x) for x in own])
+    found = np.concatenate(own)
+    owner, found = owner[found > 0], found[found > 0]
+    names, at, count = np.unique(found, return_inverse=True, return_counts=True)
     clean = np.bincount(at, ~toxic[owner], len(names))
     use = (clean <= MOST_CLEAN * count)[at] & toxic[owner]
     at, owner, chosen = at[use], owner[use], []
@@ -85,13 +87,13 @@ def label_words(form: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndar
 
 def features(form: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Feature buckets of every word: its own forms and its left and right neighbour; 0 where there is none."""
-    bucket = (form >> np.uint64(64 - BITS)).astype(np.int64)
-    out = np.zeros((len(form), form.shape[1] + 2), dtype=np.int64)
+    bucket = (form >> np.uint64(64 - BITS)).astype(np.int32)
+    out = np.zeros((len(form), form.shape[1] + 2), dtype=np.int32)
     out[:, :-2] = bucket
     same = doc[1:] == doc[:-1]
     out[1:, -2] = np.where(same, bucket[:-1, 0], 0)
     out[:-1, -1] = np.where(same, bucket[1:, 0], 0)
-    return out + np.arange(out.shape[1]) * (1 << BITS)
+    return out + np.arange(out.shape[1], dtype=np.int32) * (1 << BITS)
 
 
 def _one_way(evidence: np.ndarray, begins: np.ndarray, into: float, out: float, stay: float) -> np.ndarray:
