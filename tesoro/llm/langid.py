@@ -82,10 +82,10 @@ def train(texts: pa.ChunkedArray, labels: list[str]) -> LanguageModel:
 
 def learn_languages(labelled: DataFrame, lang: str = "lang", text: str = "text", key: str = "doc_id",
                     per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Train on up to ``per_language`` texts of each language, chosen by the hash of their key."""
-    usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & F.col(key).isNotNull())
+    """Train on up to ``per_language`` documents of each language, chosen by the hash of their key; null texts are left out."""
+    usable = labelled.where(F.col(lang).isNotNull() & F.col(key).isNotNull())
     chosen = linear.bounded_sample(usable.select(key, lang), lang, per_language, key)
-    rows = usable.join(F.broadcast(chosen.select(key).distinct()), key, "left_semi").select(lang, text)
+    rows = usable.join(F.broadcast(chosen), [key, lang], "left_semi").where(F.col(text).isNotNull()).select(lang, text)
     table = rows.orderBy(F.xxhash64(text)).toArrow()
     return train(table[text], table[lang].to_pylist())
 

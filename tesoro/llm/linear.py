@@ -128,9 +128,16 @@ def fit(x: np.ndarray, target: np.ndarray, kinds: Kinds, steps: int = 120, ridge
 
 
 def bounded_sample(keys: DataFrame, label: str, per_label: int, key: str = "doc_id") -> DataFrame:
-    """Up to ``per_label`` keys of each label, chosen by the hash of the key."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    return keys.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).drop("_rank")
+    """Up to ``per_label`` distinct keys of each label, those with the smallest hashes.
+
+    Only about twice as many keys as wanted are ranked: the rest have hashes too large for the label's number of keys.
+    """
+    order = F.xxhash64(key)
+    sizes = F.broadcast(keys.groupBy(label).agg(F.approx_count_distinct(key).alias("_n")))  # a row for each label
+    share = order / F.lit(2.0 ** 64) + 0.5
+    few = keys.join(sizes, label).where(share * F.col("_n") < 2 * per_label + 50).drop("_n").distinct()
+    ranked = few.withColumn("_rank", F.row_number().over(Window.partitionBy(label).orderBy(order, key)))
+    return ranked.where(F.col("_rank") <= per_label).drop("_rank")
 
 
 def remainder(key: str, n: int) -> Column:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tesoro.llm import langid, textquality, toxicity
+from tesoro.llm import langid, linear, textquality, toxicity
 from tesoro.llm import textscan as ts
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -54,6 +54,15 @@ def test_languages_of_unseen_texts(spark):
     assert langid.with_language(odd, none, "x").where("x.lang != 'und'").count() == 0
 
 
+def test_samples_are_the_smallest_hashes_of_each_label(spark):
+    keys = spark.range(4000).select(F.col("id").alias("doc_id"), (F.col("id") % 10 == 0).cast("int").alias("label"))
+    repeated = keys.unionByName(keys.where("doc_id = 7").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("n"))
+    got = {(r["label"], r["doc_id"]) for r in linear.bounded_sample(repeated, "label", 30).collect()}
+    ranked = keys.orderBy(F.xxhash64("doc_id")).collect()
+    assert got == {(x, r["doc_id"]) for x in (0, 1) for r in [r for r in ranked if r["label"] == x][:30]}
+    assert linear.bounded_sample(keys, "label", 1000).count() == 1400
+
+
 def test_codewords_lie_apart():
     for n in (2, 3, 4, 6, 9, 40):
         code = langid.codewords(n)
