@@ -86,7 +86,10 @@ def signatures(found: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, text: str, size: int, name: str) -> DataFrame:
-    """``docs`` without the text, plus a struct: size of the set, 128-bit key of the set, signature."""
+    """``docs`` without the text, plus a struct: size of the set, 128-bit key of the set, signature.
+
+    A signature lists the low bytes of all its values, then the high bytes.
+    """
     def make():
         def compute(batch: pa.RecordBatch) -> list:
             sizes, keys, signs = [], [], []
@@ -100,7 +103,8 @@ def shingle_sets(docs: DataFrame, text: str, size: int, name: str) -> DataFrame:
                     np.cumsum(ts.mix(found ^ np.uint64(factor)), out=sums[1:])
                     halves.append(sums[edge[1:]] - sums[edge[:-1]])
                 keys += map(bytes, np.stack(halves, axis=1).view(np.uint8))
-                signs += map(bytes, signatures(found, doc, block.n_docs).view(np.uint8))
+                sign = signatures(found, doc, block.n_docs)
+                signs += map(bytes, np.concatenate([sign & 0xFF, sign >> 8], axis=1).astype(np.uint8))
             return [np.concatenate(sizes), pa.array(keys, pa.binary()), pa.array(signs, pa.binary())]
         return compute
     return add_struct(docs, name, "n long, set_key binary, signature binary", make, drop=(text,))
@@ -109,7 +113,8 @@ def shingle_sets(docs: DataFrame, text: str, size: int, name: str) -> DataFrame:
 def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each class and tree: the tree's number and its signature positions, most significant first."""
     for batch in batches:
-        sign = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint16).reshape(-1, HASHES)
+        halves = ts.equal_rows(batch.column("signature"), 2 * HASHES).astype(np.uint16)
+        sign = halves[:, :HASHES] | halves[:, HASHES:] << 8
         for tree, order in enumerate(_ORDERS):
             key = np.empty((len(sign), 1 + 2 * DEPTH), dtype=np.uint8)
             key[:, 0] = tree
@@ -144,7 +149,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A region may end early at the border of a batch or a partition; the other trees place its classes elsewhere.
     """
     for batch in batches:
-        key = np.frombuffer(b"".join(batch.column("place").to_pylist()), dtype=np.uint8).reshape(-1, 1 + 2 * DEPTH)
+        key = ts.equal_rows(batch.column("place"), 1 + 2 * DEPTH)
         ids = batch.column("id").to_numpy()
         equal = (key[1:, 1::2] == key[:-1, 1::2]) & (key[1:, 2::2] == key[:-1, 2::2])
         prefix = np.where(equal.all(axis=1), DEPTH, equal.argmin(axis=1))
@@ -157,13 +162,12 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(ids[at])], names=["tree", "first", "id"])
 
 
-def propose(signs: np.ndarray, component: np.ndarray, partners: int, least: float) -> np.ndarray:
-    """Index pairs of a region worth confirming, all between different components.
+def propose(low: np.ndarray, component: np.ndarray, partners: int, least: float) -> np.ndarray:
+    """Index pairs of a region worth confirming, all between different components. ``low`` has the signatures' low bytes.
 
     Every row proposes its ``partners`` best matches and the row most like all others. Once some rows form a
     component, the largest one proposes nothing: any pair that leaves it has its other end in a smaller one.
     """
-    low = (signs & 0xFF).astype(np.uint8)
     alike = np.stack([(low == row).mean(axis=1) for row in low])
     apart = component[:, None] != component[None, :]
     good = apart & (alike >= least)
@@ -188,7 +192,7 @@ def _pairs(members: DataFrame, partners: int, least: float) -> DataFrame:
             rows = batch.column("rows")
             edge, flat = rows.offsets.to_numpy(), rows.values
             ids, component = flat.field("id").to_numpy(), flat.field("component").to_numpy()
-            signs = np.frombuffer(b"".join(flat.field("signature").to_pylist()), dtype=np.uint16).reshape(-1, HASHES)
+            signs = ts.equal_rows(flat.field("signature"), HASHES)
             out = [np.zeros((0, 2), dtype=np.int64)]
             for a, b in zip(edge[:-1], edge[1:]):
                 out.append(ids[a:b][propose(signs[a:b], component[a:b], partners, least)])
@@ -243,7 +247,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     ordered = (signed.mapInArrow(_orders, "place binary, id long").repartitionByRange("place")
                .sortWithinPartitions("place"))
     members = materialize(ordered.mapInArrow(_members, "tree int, first long, id long"), "regions")
-    signed = materialize(signed.join(members.select("id").distinct(), "id", "left_semi"), "region_signatures")
+    low = F.substring("signature", 1, HASHES).alias("signature")
+    signed = materialize(signed.join(members.select("id").distinct(), "id", "left_semi").select("id", low), "region_signatures")
 
     links = tested = None
     labels = signed.select("id", F.col("id").alias("component")).limit(0)

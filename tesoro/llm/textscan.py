@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _ODD = 0x9E3779B97F4A7C15
 _BASE = 0xD6E8FEB86659FD93
@@ -138,6 +138,15 @@ def blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -
         first += len(chunk)
 
 
+def equal_rows(column: pa.Array, width: int) -> np.ndarray:
+    """The values of a binary column, all ``width`` bytes long and none null, as rows of bytes; nothing is copied."""
+    _, offsets, data = column.cast(pa.large_binary()).buffers()
+    if not len(column):
+        return np.zeros((0, width), dtype=np.uint8)
+    first = int(np.frombuffer(offsets, dtype=np.int64)[column.offset])
+    return np.frombuffer(data, np.uint8, len(column) * width, first).reshape(-1, width)
+
+
 def window_hashes(hashes: np.ndarray, doc: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n`` words inside one document, and the index of each run's first word."""
     count = len(hashes) - n + 1
