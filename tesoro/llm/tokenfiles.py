@@ -27,6 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from tokenizers import Tokenizer
 
 from ..session import fresh_dir, materialize
 from .arrowmap import free_name
+from .piececount import byte_alphabet
 from .store import locate
 from .textscan import mix
 
@@ -41,8 +43,13 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 #: Distinct words whose ids a Python worker remembers at once.
 REMEMBERED = 1_000_000
+#: Bytes of text that are cut into words at once.
+SLICE_BYTES = 16 << 20
+#: What may follow a word without changing the word's own ids.
+MARKS = ".,;:!?#$%&*"
 KEYS_PER_BUCKET = 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_SPELLING = {byte: name for name, byte in byte_alphabet().items()}
 
 
 def build_index(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +97,9 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
 class Encoder(dict):
     """Token ids of texts as bytes.
 
-    A tokenizer that drops white space treats each word between spaces alone, so words' ids are remembered.
-    Other tokenizers get whole texts.
+    A tokenizer that drops white space treats each word between spaces alone, so words' ids are remembered. If it also
+    takes a run of letters as one piece in lower case, words of Latin letters go straight to its model, without the
+    steps that would not change them. Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -101,20 +109,66 @@ class Encoder(dict):
         self.width = np.dtype("<u2" if max(self.model.get_vocab_size(), END_ID) <= 1 << 16 else "<u4")
         alone = [self._ids(x) for x in ("one", "two", "'", "three")]
         self.by_word = self._ids(" one  two\n' three ") == sum(alone, [])
+        self.by_letters = self.by_word and self._keeps_letters()
+        self.pieces = self.model.model
 
     def _ids(self, text: str) -> list[int]:
         return self.model.encode(text, add_special_tokens=False).ids
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _keeps_letters(self) -> bool:
+        """Whether a run of Latin letters becomes one piece, its lower-case bytes, apart from the marks after it."""
+        steps, letters = self.model.normalizer, "".join(c for c in map(chr, range(256)) if c.isalpha())
+        if steps is None or self.model.pre_tokenizer is None:
+            return False
+        made = self.model.pre_tokenizer.pre_tokenize_str(steps.normalize_str(letters + MARKS))
+        return [piece for piece, _ in made] == [_byte_names(letters.lower()), MARKS]
+
+    def _learn(self, words: list[str]) -> None:
+        rest = []
+        for word in words:
+            letters = word.rstrip(MARKS)
+            if self.by_letters and letters.isalpha() and max(letters) <= "\xff":
+                name, marks = letters.lower(), word[len(letters):]
+                if name not in self:
+                    self[name] = np.array([t.id for t in self.pieces.tokenize(_byte_names(name))], self.width).tobytes()
+                if marks not in self:
+                    self[marks] = np.array(self._ids(marks), self.width).tobytes()
+                self[word] = self[name] + self[marks]
+            else:
+                rest.append(word)
+        for word, found in zip(rest, self.model.encode_batch_fast(rest, add_special_tokens=False)):
+            self[word] = np.array(found.ids, self.width).tobytes()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; no text is null."""
         if not self.by_word:
-            return [np.array(e.ids, self.width).tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+            return [np.array(e.ids, self.width).tobytes()
+                    for e in self.model.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
         if len(self) > REMEMBERED:
             self.clear()
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        fresh = list(set().union(*split).difference(self))
-        for word, found in zip(fresh, self.model.encode_batch_fast(fresh, add_special_tokens=False)):
-            self[word] = np.array(found.ids, self.width).tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        split = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([word for word in words if word not in self])
+        ids = pa.array([self[word] for word in words], pa.large_binary()).take(coded.indices)
+        _, ends, data = ids.buffers()
+        edges = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        data = memoryview(data) if data is not None else b""
+        return [bytes(data[a:b]) for a, b in zip(edges, edges[1:])]
+
+
+def _byte_names(text: str) -> str:
+    """A text as byte-level vocabularies spell it."""
+    return text if text.isascii() else text.encode().decode("latin-1").translate(_SPELLING)
+
+
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Runs of whole texts of about ``size`` bytes; a longer text is a run of its own."""
+    ends, at = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64), 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield texts.slice(at, to - at)
+        at = to
 
 
 @lru_cache(maxsize=1)
@@ -133,8 +187,8 @@ def _write_shards(folder: str, tokenizer: str, end_id: int):
             for batch in batches:
                 keys.append(batch.column("key"))
                 texts = batch.column("text").fill_null("")
-                for at in range(0, len(texts), 500):
-                    for ids in encoder.encode(texts[at:at + 500].to_pylist()):
+                for part in slices(texts):
+                    for ids in encoder.encode(part):
                         out.write(ids + end)
                         sizes.append(len(ids) // encoder.width.itemsize + 1)
             key = pa.chunked_array(keys, pa.int64())
