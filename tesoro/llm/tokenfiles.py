@@ -286,7 +286,8 @@ def read_documents(manifest: DataFrame) -> DataFrame:
                 sums = np.fromiter((zlib.crc32(shard.ids(r).astype("<u4").tobytes()) for r in rows.tolist()), np.int64, len(rows))
                 yield pa.RecordBatch.from_arrays([keys, pa.array(begin + start), pa.array(shard.ends[rows] - begin), pa.array(sums)],
                                                  names=["key", "start", "n_tokens", "ids_crc32"])
-    return manifest.select("path", "start").repartition("path").mapInArrow(run, "key long, start long, n_tokens long, ids_crc32 long")
+    # A number of partitions of its own keeps adaptive execution from merging the few small rows into one reading task.
+    return manifest.select("path", "start").repartition(max(1, manifest.count())).mapInArrow(run, "key long, start long, n_tokens long, ids_crc32 long")
 
 
 def read_tokenizer(path: str | None = None) -> str:
