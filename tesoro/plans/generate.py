@@ -52,6 +52,14 @@ def _lookup(mapping: dict, key: Column) -> Column:
     return F.try_element_at(_map(mapping), key)
 
 
+def _customer_count(per_country: int | dict[str, int]) -> Column:
+    """One number for all countries, or each country's own; countries that the mapping lacks get the default."""
+    if isinstance(per_country, dict):
+        return lookup_default(F.col("country_code"), per_country, CUSTOMERS_PER_COUNTRY) if per_country \
+            else F.lit(CUSTOMERS_PER_COUNTRY)
+    return F.lit(per_country)
+
+
 def _countries(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "dim_paises")
 
@@ -98,10 +106,10 @@ def sample_exact(spark: SparkSession, base_dir: str, n: int = 1000, seed: int =
 
 # ---------------------------------------------------------------- customers and branches
 
-def generate_customers(countries: DataFrame, per_country: int = CUSTOMERS_PER_COUNTRY,
+def generate_customers(countries: DataFrame, per_country: int | dict[str, int] = CUSTOMERS_PER_COUNTRY,
                        seed: int = SEED) -> DataFrame:
-    """A clean customer dimension with ``per_country`` customers per country."""
-    c = countries.select("country_code", "country_name", "cities", F.lit(per_country).alias("_n"))
+    """A clean customer dimension with ``per_country`` customers per country, or each country's own number."""
+    c = countries.select("country_code", "country_name", "cities", _customer_count(per_country).alias("_n"))
     keys = expand_entities(c, "country_code", "_n", keep=("country_name", "cities"))
 
     def u(stream: str) -> Column:
@@ -125,7 +133,7 @@ def generate_customers(countries: DataFrame, per_country: int = CUSTOMERS_PER_CO
         .alias("relationship_manager"))
 
 
-def gen_customers(spark: SparkSession, base_dir: str, per_country: int = CUSTOMERS_PER_COUNTRY,
+def gen_customers(spark: SparkSession, base_dir: str, per_country: int | dict[str, int] = CUSTOMERS_PER_COUNTRY,
                   seed: int = SEED) -> DataFrame:
     """A clean customer dimension from the country settings."""
     return generate_customers(_countries(spark, base_dir), per_country, seed)
@@ -285,7 +293,7 @@ def gen_loans(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame
 
 # ---------------------------------------------------------------- daily KPIs
 
-def generate_daily_kpis(countries: DataFrame, seed: int = SEED, customers_per_country: int = CUSTOMERS_PER_COUNTRY,
+def generate_daily_kpis(countries: DataFrame, seed: int = SEED, customers_per_country: int | dict[str, int] = CUSTOMERS_PER_COUNTRY,
                         start: dt.date = KPI_START, end: dt.date = KPI_END) -> DataFrame:
     """Daily country KPIs: trend and seasonality, NPL ratio, flows, customers and growth."""
     rows = countries.select("country_code", "country_name", "base_portfolio_musd", "base_npl",
@@ -311,14 +319,14 @@ def generate_daily_kpis(countries: DataFrame, seed: int = SEED, customers_per_co
         round_half_up(pf * uniform_range(0.008, 0.025, u("disbursed")) * F.col("_f"), 2).alias("new_disbursements"),
         round_half_up(pf * uniform_range(0.005, 0.015, u("collected")), 2).alias("collections"),
         round_half_up(pf * F.col("npl_ratio") * uniform_range(0.15, 0.30, u("provision")), 2).alias("provision_expense"),
-        F.floor(F.lit(customers_per_country) * uniform_range(0.75, 0.95, u("active"))).cast("bigint")
+        F.floor(_customer_count(customers_per_country) * uniform_range(0.75, 0.95, u("active"))).cast("bigint")
         .alias("active_customers"),
         F.floor(u("new") * 8).cast("bigint").alias("new_customers"),
         gated_growth(F.col("kpi_date"), round_half_up(0.04 + 0.02 * normal("growth"), 4)).alias("yoy_portfolio_growth"))
 
 
 def gen_daily_kpis(spark: SparkSession, base_dir: str, seed: int = SEED,
-                   customers_per_country: int = CUSTOMERS_PER_COUNTRY) -> DataFrame:
+                   customers_per_country: int | dict[str, int] = CUSTOMERS_PER_COUNTRY) -> DataFrame:
     """Simulated daily KPIs per country from 2024-01-01 to 2026-04-30."""
     return generate_daily_kpis(_countries(spark, base_dir), seed, customers_per_country)
 
@@ -329,13 +337,20 @@ _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], namespace: str, location: str) -> DataFrame:
-    """Overwrite each table in ``namespace`` (created if absent) and count it back from the catalog."""
-    for name in (namespace, *tables):
+    """Overwrite each table in ``namespace`` (created if absent) and count it back from the catalog.
+
+    ``namespace`` is a schema of the current catalog or ``catalog.schema``; the catalog must exist.
+    """
+    levels = namespace.split(".")
+    if len(levels) > 2:
+        raise ValueError(f"not a schema or catalog.schema: {namespace!r}")
+    for name in (*levels, *tables):
         if not _IDENTIFIER.match(name):
             raise ValueError(f"not a plain identifier: {name!r}")
     if "'" in location:
         raise ValueError("location may not contain a quote")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+    namespace = ".".join(f"`{level}`" for level in levels)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     for name, df in tables.items():
         df.write.mode("overwrite").format("parquet").saveAsTable(f"{namespace}.{name}")
     return count_tables({name: spark.table(f"{namespace}.{name}") for name in tables})
@@ -353,7 +368,7 @@ PUBLISH_TABLES_SQL = " UNION ALL ".join(
 
 
 def build_dataset(spark: SparkSession, countries: DataFrame, seed: int = SEED,
-                  per_country: int = CUSTOMERS_PER_COUNTRY) -> tuple[dict[str, DataFrame], DataFrame]:
+                  per_country: int | dict[str, int] = CUSTOMERS_PER_COUNTRY) -> tuple[dict[str, DataFrame], DataFrame]:
     """Generate the five tables, plant the defects and return (tables, ledger).
 
     By design both facts read the already corrupted customers,

@@ -38,13 +38,14 @@ def _with_ratios(df: DataFrame) -> DataFrame:
     })
 
 
-def npl_by_country(loans: DataFrame) -> DataFrame:
-    return _with_ratios(loans.groupBy("country_code").agg(*npl_measures()))
+def npl_by(loans: DataFrame, *dimensions: str) -> DataFrame:
+    """Loans, balances and NPL and arrears ratios per combination of ``dimensions``; without any, of the whole book."""
+    return _with_ratios(loans.groupBy(*dimensions).agg(*npl_measures()))
 
 
-def npl_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """NPL and arrears ratios of the loan portfolio per country (NULL country kept)."""
-    return npl_by_country(_loans(spark, base_dir))
+def npl_metrics(spark: SparkSession, base_dir: str, dimensions: tuple[str, ...] = ("country_code",)) -> DataFrame:
+    """NPL and arrears ratios of the loan portfolio per country, or per other loan columns (NULL values kept)."""
+    return npl_by(_loans(spark, base_dir), *dimensions)
 
 
 NPL_METRICS_SQL = """
@@ -316,23 +317,23 @@ FROM m
 def borrower_concentration(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Concentration of each country's loan book: Herfindahl-Hirschman index of borrower shares and the top-k share.
 
-    Balances are summed per borrower first (one row per borrower), then per
-    country; the top-k sum uses the same window group limit as top_borrowers.
-    Countries with a zero total get NULL index and share.
+    Balances are summed per borrower first (one row per borrower). The index is
+    the sum of squared balances over the squared total, so one aggregate that
+    combines before its shuffle gives it; the top-k sum uses the same window
+    group limit as top_borrowers. Countries with a zero total get NULL index and share.
     """
     loans = _loans(spark, base_dir).where(F.col("country_code").isNotNull())
     per = loans.groupBy("country_code", "customer_id").agg(money_sum("outstanding_balance").alias("_e"))
+    exposure, balance = F.col("_e").cast("double"), F.col("balance").cast("double")
     totals = per.groupBy("country_code").agg(F.count(F.lit(1)).alias("borrowers"),
-                                             F.sum("_e").cast("decimal(38,2)").alias("balance"))
+                                             F.sum("_e").cast("decimal(38,2)").alias("balance"),
+                                             F.sum(exposure * exposure).alias("_squares"))
     w = Window.partitionBy("country_code").orderBy(F.col("_e").desc(), F.col("customer_id").asc())
     top = (per.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).groupBy("country_code")
            .agg(F.sum("_e").alias("_top")))
-    j = per.join(totals, "country_code")
-    share = F.try_divide(F.col("_e").cast("double"), F.col("balance").cast("double"))
-    hhi = j.groupBy("country_code").agg(F.sum(share * share).alias("hhi"))
-    out = totals.join(hhi, "country_code").join(top, "country_code")
-    return out.select("country_code", "borrowers", "balance", "hhi",
-                      ratio("_top", "balance").alias("top_share"))
+    return totals.join(top, "country_code").select(
+        "country_code", "borrowers", "balance", F.try_divide("_squares", balance * balance).alias("hhi"),
+        ratio("_top", "balance").alias("top_share"))
 
 
 BORROWER_CONCENTRATION_SQL = """

@@ -37,7 +37,7 @@ def test_npl_ratio_example_and_zero_balance(spark):
         "loan_id string, customer_id string, product_type string, disbursement_date date, maturity_date date, "
         "original_amount double, outstanding_balance double, monthly_payment double, days_past_due bigint, "
         "dpd_bucket string, status string, interest_rate double, country_code string")
-    out = {r["country_code"]: r for r in risk.npl_by_country(loans).collect()}
+    out = {r["country_code"]: r for r in risk.npl_by(loans, "country_code").collect()}
     assert out["EC"]["npl_ratio"] == 0.25 and out["EC"]["arrears_ratio"] == 1.0
     assert out["PE"]["npl_ratio"] is None
     assert out["BO"]["arrears_ratio"] == 0.0

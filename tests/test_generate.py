@@ -128,3 +128,29 @@ def test_publish_rejects_odd_names(spark, sf001, tmp_path):
     import pytest
     with pytest.raises(ValueError):
         generate.publish_tables(spark, sf001, "bad name; drop", str(tmp_path / "w"))
+
+
+def test_publish_to_a_schema_of_a_named_catalog(spark, sf001, tmp_path):
+    branches = spark.read.parquet(f"{sf001}/dim_sucursales.parquet")
+    out = generate.publish(spark, {"dim_sucursales": branches}, "spark_catalog.banca_named", str(tmp_path / "w"))
+    assert [tuple(r) for r in out.collect()] == [("dim_sucursales", branches.count())]
+    assert spark.table("banca_named.dim_sucursales").count() == branches.count()
+
+
+def test_countries_may_differ_in_customers(spark, sf001):
+    rows = generate.gen_customers(spark, sf001, per_country={"EC": 7, "PE": 0}).groupBy("country_code").count().collect()
+    counts = {r["country_code"]: r["count"] for r in rows}
+    assert counts["EC"] == 7 and "PE" not in counts and counts["CL"] == generate.CUSTOMERS_PER_COUNTRY
+    kpis = generate.gen_daily_kpis(spark, sf001, customers_per_country={"EC": 1000}).where("country_code = 'EC'")
+    assert 750 <= kpis.agg({"active_customers": "min"}).first()[0] <= 950
+
+
+def test_whole_dataset_is_built_with_its_defects(spark, sf001):
+    countries = spark.read.parquet(f"{sf001}/dim_paises.parquet")
+    tables, ledger = generate.build_dataset(spark, countries)
+    assert tables["dim_clientes"].count() == 8 * generate.CUSTOMERS_PER_COUNTRY
+    assert tables["dim_sucursales"].count() == countries.agg({"branches": "sum"}).first()[0]
+    assert tables["fact_kpis_diarios"].count() == 8 * 851
+    assert 150_000 < tables["fact_transacciones"].count() < 300_000
+    assert tables["fact_cartera_creditos"].count() > 0
+    assert ledger.count() == 401

@@ -1,5 +1,7 @@
 """The default model ranks held-out customers well, every customer is scored once, and plans stay in the JVM."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tesoro.plans import activity, aml, models, risk
@@ -44,3 +46,28 @@ def test_hot_paths_have_no_python_stage(spark, sf001):
                aml.aml_alerts_spike(spark, sf001), activity.tx_amount_quantiles(spark, sf001)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_clusters_hold_every_customer_once_and_repeat(spark, sf001):
+    first = models.customer_clusters(spark, sf001).select("customer_id", "cluster")
+    rows = dict(map(tuple, first.collect()))
+    assert len(rows) == first.count() == models.credit_features(spark, sf001).count()
+    assert set(rows.values()) == set(range(5))
+    assert dict(map(tuple, models.customer_clusters(spark, sf001).select("customer_id", "cluster").collect())) == rows
+
+
+def test_triage_counts_both_kinds_of_alerts(spark, tables):
+    write, base = tables
+
+    def tx(number, customer, day, amount, status="Aprobada"):
+        return (f"TX-{number}", customer, "SUC-EC-0001", dt.date(2026, 1, day), amount, "Pago", "App",
+                "Cuenta_Ahorros", "USD", status)
+
+    spike = [tx(k, "a", k, 100.0 + k % 2) for k in range(1, 9)] + [tx(9, "a", 9, 50000.0)]
+    split = [tx(10 + k, "b", k, 4000.0) for k in range(1, 4)]
+    quiet = [tx(20 + k, "c", k, 4000.0, "Rechazada") for k in range(1, 4)]
+    write("fact_transacciones", spike + split + quiet)
+    write("dim_clientes", [(c, "n", "Retail", "EC", "Ecuador", "Quito", 600, "B", "Vigente", dt.date(2020, 1, 1), "m")
+                           for c in "ac"])
+    got = {r["customer_id"]: tuple(r)[1:] for r in aml.aml_alert_triage(spark, base).collect()}
+    assert got == {"a": (1, 0, "Retail", "EC", "B", "Vigente"), "b": (0, 1, None, None, None, None)}
