@@ -17,8 +17,10 @@ nothing. Documents with the same set are one class and go on as one.
    in proportion to the region.
 4. Proposed pairs are confirmed on their full sets, and confirmed links joined to
    components.
-5. The search repeats among classes that share a region but not a component, with
-   more partners each, until it confirms no further link.
+5. Regions have a bounded size, so crowded places are cut and ranks hide partners.
+   The search therefore goes on over whole buckets: all classes that share the first
+   ``MIN_PREFIX`` positions of an order. Each class meets its next best partners, and
+   at last every plausible pair of a bucket that is not yet in one component is tested.
 
 Rows without an id cannot be named by others: they are linked with nothing and
 kept. Rows that share an id are one node of the link graph.
@@ -203,6 +205,84 @@ def _pairs(members: DataFrame, partners: int, least: float) -> DataFrame:
     return mixed.mapInArrow(run, "a long, b long").distinct()
 
 
+def _buckets(signed: DataFrame) -> DataFrame:
+    """(bucket, id, size) of every class in each bucket that holds more than one; a bucket's name is a hash of its prefix."""
+    every = signed.mapInArrow(_orders, "place binary, id long").select(
+        F.xxhash64(F.substring("place", 1, 1 + 2 * MIN_PREFIX)).alias("bucket"), "id")
+    every = materialize(every, "bucket_places")
+    sizes = every.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
+    return materialize(every.join(sizes, "bucket"), "buckets")
+
+
+def plausible(low: np.ndarray, component: np.ndarray, unit: np.ndarray, asks: np.ndarray, answers: np.ndarray,
+              least: float, partners: int | None, step: int = 512) -> np.ndarray:
+    """Index pairs, an asking and an answering row of one unit and different components, whose signatures are alike enough.
+
+    ``unit`` is ascending. With ``partners``, each asking row keeps only so many of its best matches.
+    """
+    out, asking = [np.zeros((0, 2), dtype=np.int64)], np.flatnonzero(asks)
+    first, last = np.searchsorted(unit, unit[asking]), np.searchsorted(unit, unit[asking], side="right")
+    for k in range(0, len(asking), step):
+        size = last[k:k + step] - first[k:k + step]
+        x = np.repeat(asking[k:k + step], size)
+        y = np.arange(size.sum()) + np.repeat(first[k:k + step] - np.cumsum(size) + size, size)
+        use = answers[y] & (component[x] != component[y])
+        x, y = x[use], y[use]
+        alike = (low[x] == low[y]).mean(axis=1)
+        use = alike >= least
+        x, y, alike = x[use], y[use], alike[use]
+        if partners:
+            order = np.lexsort((-alike, x))
+            x, y = x[order], y[order]
+            best = np.arange(len(x)) - np.searchsorted(x, x) < partners
+            x, y = x[best], y[best]
+        out.append(np.stack([x, y], axis=1))
+    return np.concatenate(out)
+
+
+def _bucket_pairs(buckets: DataFrame, known: DataFrame, least: float, partners: int | None = None) -> DataFrame:
+    """Distinct plausible pairs (a, b) of a bucket's classes in different components; all of them without ``partners``.
+
+    The classes outside a bucket's largest component ask, all classes answer. Both sides are dealt into parts of about
+    ``REGION`` classes and every two parts meet in a unit of their own, so no task holds a large bucket.
+    """
+    labelled = buckets.join(known.select("id", "component"), "id")
+    shares = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (shares.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
+             .where(F.col("components") > 1).select("bucket", "main"))
+    asks = F.col("component") != F.col("main.component")
+    n_ask = F.ceil((F.col("size") - F.col("main.n")) / REGION).cast("int")
+    n_answer = F.ceil(F.col("size") / REGION).cast("int")
+    own = F.xxhash64("id")
+
+    def unit(ask, answer, is_asking, is_answering):
+        return F.struct(ask.cast("int").alias("ask"), answer.cast("int").alias("answer"), is_asking.alias("asks"),
+                        is_answering.alias("answers"))
+
+    yes, no, zero = F.lit(True), F.lit(False), F.lit(0)
+    answering = F.transform(F.sequence(zero, n_ask - 1), lambda k: unit(k, F.pmod(own, n_answer), no, yes))
+    asking = F.transform(F.sequence(zero, n_answer - 1), lambda k: unit(F.pmod(own, n_ask), k, yes, no))
+    units = (F.when(n_answer == 1, F.array(unit(zero, zero, asks, yes)))
+             .when(asks, F.concat(answering, asking)).otherwise(answering))
+    dealt = labelled.join(mixed, "bucket").select("bucket", "id", F.explode(units).alias("unit")).select("bucket", "id", "unit.*")
+    grouped = dealt.join(known, "id").groupBy("bucket", "ask", "answer").agg(
+        F.collect_list(F.struct("id", "component", "signature", "asks", "answers")).alias("rows")).select("rows")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("rows")
+            edge = rows.offsets.to_numpy()
+            flat = rows.values.slice(edge[0], edge[-1] - edge[0])
+            ids, component = flat.field("id").to_numpy(), flat.field("component").to_numpy()
+            asks, answers = (flat.field(x).to_numpy(zero_copy_only=False) for x in ("asks", "answers"))
+            found = plausible(ts.equal_rows(flat.field("signature"), HASHES), component,
+                              np.repeat(np.arange(len(rows)), np.diff(edge)), asks, answers, least, partners)
+            both = np.unique(np.sort(ids[found], axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
+
+    return grouped.mapInArrow(run, "a long, b long").distinct()
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
@@ -247,27 +327,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     ordered = (signed.mapInArrow(_orders, "place binary, id long").repartitionByRange("place")
                .sortWithinPartitions("place"))
     members = materialize(ordered.mapInArrow(_members, "tree int, first long, id long"), "regions")
+    buckets = _buckets(signed)
     low = F.substring("signature", 1, HASHES).alias("signature")
-    signed = materialize(signed.join(members.select("id").distinct(), "id", "left_semi").select("id", low), "region_signatures")
+    signed = materialize(signed.join(buckets.select("id").distinct(), "id", "left_semi").select("id", low), "bucket_signatures")
 
-    links = tested = None
+    least = percent / 100 - SLACK
+    searches = [lambda known: _pairs(members.join(known, "id"), PARTNERS, least),
+                lambda known: _bucket_pairs(buckets, known, least, 2 * PARTNERS),
+                lambda known: _bucket_pairs(buckets, known, least)]
+    tested = links = signed.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     labels = signed.select("id", F.col("id").alias("component")).limit(0)
-    partners = PARTNERS
-    while True:
+    for search in searches:
         known = signed.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "signature")
-        pairs = _pairs(members.join(known, "id"), partners, percent / 100 - SLACK)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "pairs")
+        pairs = materialize(search(known).join(tested, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
-            break
+            continue
         found = materialize(_confirm(pairs, source, size, percent), "links")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            break
-        labels = materialize(connected_components(links).withColumnRenamed("node", "id"), "components")
-        partners = 2 * PARTNERS
+        tested = tested.unionByName(pairs)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            labels = materialize(connected_components(links).withColumnRenamed("node", "id"), "components")
 
     groups = classes.join(labels.withColumnRenamed("id", "class"), "class", "left")
     groups = materialize(groups.where((F.col("copies") > 1) | F.col("component").isNotNull())

@@ -77,3 +77,17 @@ def test_regions_grow_deeper_where_many_share_a_prefix():
     runs = neardup.regions(prefix)
     assert (301, 303) in runs and (303, 305) in runs
     assert all(b - a <= neardup.REGION for a, b in runs) and sum(b - a for a, b in runs if b <= 301) == 301
+
+
+def test_a_link_behind_many_closer_looking_texts_is_found(spark):
+    rng = random.Random(4)
+    template = [f"t{k}" for k in range(170)]
+    own = lambda n: [f"o{rng.randrange(10 ** 12)}" for _ in range(n)]
+    docs = [template + own(24) for _ in range(100)]
+    pairs = []
+    for text in docs[:40]:
+        pairs.append(text[:174] + own(20))
+    texts = docs + pairs
+    rows = [(k, " ".join(t), "x") for k, t in enumerate(texts)]
+    got = neardup.near_duplicates(spark.createDataFrame(rows, DOCS), size=1).collect()
+    assert sorted(((r[0], r[1], r[2]) for r in got), key=str) == plain_groups(rows, 1)
