@@ -19,7 +19,8 @@ nothing. Documents with the same set are one class and go on as one.
    components.
 5. Regions have a bounded size, so crowded places are cut and ranks hide partners.
    The search therefore goes on over whole buckets: all classes that share the first
-   ``MIN_PREFIX`` positions of an order. Each class meets its next best partners, and
+   ``MIN_PREFIX`` positions of an order. First, each class of a crowded bucket meets
+   the class with most links there. Then each class meets its next best partners, and
    at last every plausible pair of a bucket that is not yet in one component is tested.
 
 Rows without an id cannot be named by others: they are linked with nothing and
@@ -214,6 +215,25 @@ def _buckets(signed: DataFrame) -> DataFrame:
     return materialize(every.join(sizes, "bucket"), "buckets")
 
 
+def _hub_pairs(buckets: DataFrame, known: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """Plausible pairs (a, b) of each class in a crowded bucket and the class that has most links there."""
+    crowded = buckets.where(F.col("size") > REGION)
+    ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    hubs = crowded.join(ends, "id").groupBy("bucket").agg(F.max(F.struct("links", "id"))["id"].alias("hub"))
+    pairs = crowded.join(hubs, "bucket").where(F.col("id") != F.col("hub")).select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(known.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component"),
+                                        F.col("signature").alias(f"{end}_signature")), end)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (ts.equal_rows(batch.column(f"{end}_signature"), HASHES) for end in ("a", "b"))
+            yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(axis=1) >= least))
+
+    return pairs.where("a_component != b_component").mapInArrow(run, "a long, b long")
+
+
 def plausible(low: np.ndarray, component: np.ndarray, unit: np.ndarray, asks: np.ndarray, answers: np.ndarray,
               least: float, partners: int | None, step: int = 512) -> np.ndarray:
     """Index pairs, an asking and an answering row of one unit and different components, whose signatures are alike enough.
@@ -332,14 +352,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     signed = materialize(signed.join(buckets.select("id").distinct(), "id", "left_semi").select("id", low), "bucket_signatures")
 
     least = percent / 100 - SLACK
-    searches = [lambda known: _pairs(members.join(known, "id"), PARTNERS, least),
-                lambda known: _bucket_pairs(buckets, known, least, 2 * PARTNERS),
-                lambda known: _bucket_pairs(buckets, known, least)]
+    searches = [lambda known, links: _pairs(members.join(known, "id"), PARTNERS, least),
+                lambda known, links: _hub_pairs(buckets, known, links, least),
+                lambda known, links: _bucket_pairs(buckets, known, least, 2 * PARTNERS),
+                lambda known, links: _bucket_pairs(buckets, known, least)]
     tested = links = signed.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     labels = signed.select("id", F.col("id").alias("component")).limit(0)
     for search in searches:
         known = signed.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "signature")
-        pairs = materialize(search(known).join(tested, ["a", "b"], "left_anti"), "pairs")
+        pairs = materialize(search(known, links).join(tested, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
             continue
         found = materialize(_confirm(pairs, source, size, percent), "links")

@@ -91,3 +91,15 @@ def test_a_link_behind_many_closer_looking_texts_is_found(spark):
     rows = [(k, " ".join(t), "x") for k, t in enumerate(texts)]
     got = neardup.near_duplicates(spark.createDataFrame(rows, DOCS), size=1).collect()
     assert sorted(((r[0], r[1], r[2]) for r in got), key=str) == plain_groups(rows, 1)
+
+
+def test_thousands_of_copies_meet_their_original(spark):
+    """The copies share 85% of their words with the original and 73% with each other."""
+    rng = random.Random(9)
+    original = [f"w{k}" for k in range(200)]
+    rows = [(0, " ".join(original), "x")]
+    for k in range(1, 4001):
+        changed = set(rng.sample(range(200), 16))
+        rows.append((k, " ".join(f"c{k}_{i}" if i in changed else w for i, w in enumerate(original)), "x"))
+    got = neardup.near_duplicates(spark.createDataFrame(rows, DOCS), size=1)
+    assert got.where("component_id != 0").count() == 0
