@@ -71,3 +71,10 @@ def test_cut_passages_leaves_the_rest(spark):
     frame = spark.createDataFrame([(1, f"Before, {passage.upper()}! After ü.", None), (2, None, None)], DOCS)
     bench = spark.createDataFrame([("q", passage)], ITEMS)
     assert [r["text"] for r in d.cut_passages(frame, bench).orderBy("doc_id").collect()] == ["Before, ! After ü.", None]
+
+
+def test_documents_with_a_short_item_go(spark):
+    frame = spark.createDataFrame([(1, "So: name the largest moon of Saturn, please.", None), (2, "name the largest moon", None),
+                                   (3, "Yes, of course.", None)], DOCS)
+    bench = spark.createDataFrame([("q", "Name the largest moon of Saturn."), ("phrase", "of course")], ITEMS)
+    assert sorted(r["doc_id"] for r in d.drop_contaminated(frame, bench).collect()) == [2, 3]
