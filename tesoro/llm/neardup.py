@@ -20,8 +20,12 @@ nothing. Documents with the same set are one class and go on as one.
 5. Regions have a bounded size, so crowded places are cut and ranks hide partners.
    The search therefore goes on over whole buckets: all classes that share the first
    ``MIN_PREFIX`` positions of an order. First, each class of a crowded bucket meets
-   the class with most links there. Then each class meets its next best partners, and
-   at last every plausible pair of a bucket that is not yet in one component is tested.
+   the class with most links there.
+6. What then still shares a bucket but not a component is looked up by rare shingles.
+   Two sets that are alike enough must share one of the rarest fifth of each, near
+   enough to the front that the rest can make up the wanted similarity. A template
+   or passage that many texts have in common is not rare, so it brings no two of them
+   together, while no pair that is alike enough can be missed.
 
 Rows without an id cannot be named by others: they are linked with nothing and
 kept. Rows that share an id are one node of the link graph.
@@ -33,7 +37,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -165,45 +169,63 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(ids[at])], names=["tree", "first", "id"])
 
 
-def propose(low: np.ndarray, component: np.ndarray, partners: int, least: float) -> np.ndarray:
+def propose(low: np.ndarray, component: np.ndarray, partners: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of a region worth confirming, all between different components. ``low`` has the signatures' low bytes.
 
-    Every row proposes its ``partners`` best matches and the row most like all others. Once some rows form a
-    component, the largest one proposes nothing: any pair that leaves it has its other end in a smaller one.
+    Every row proposes its ``partners`` best matches and the row most like all others. The second result lists the rows
+    that have further plausible partners.
     """
     alike = np.stack([(low == row).mean(axis=1) for row in low])
     apart = component[:, None] != component[None, :]
     good = apart & (alike >= least)
-    if len(low) > partners + 1:
-        best = np.argpartition(-np.where(apart, alike, -1), partners - 1, axis=1)[:, :partners]
-        chosen = np.zeros_like(good)
-        np.put_along_axis(chosen, best, True, axis=1)
-        chosen[:, alike.sum(axis=1).argmax()] = True
-        good &= chosen
-    names, count = np.unique(component, return_counts=True)
-    if count.max() > 1:
-        good[component == names[count.argmax()]] = False
-    return np.unique(np.sort(np.argwhere(good), axis=1), axis=0)
+    if len(low) <= partners + 1:
+        return np.unique(np.sort(np.argwhere(good), axis=1), axis=0), np.zeros(0, dtype=np.int64)
+    best = np.argpartition(-np.where(apart, alike, -1), partners - 1, axis=1)[:, :partners]
+    chosen = np.zeros_like(good)
+    np.put_along_axis(chosen, best, True, axis=1)
+    chosen[:, alike.sum(axis=1).argmax()] = True
+    more = np.flatnonzero((good & ~(chosen | chosen.T)).any(axis=1))
+    return np.unique(np.sort(np.argwhere(good & chosen), axis=1), axis=0), more
 
 
 def _pairs(members: DataFrame, partners: int, least: float) -> DataFrame:
-    """Distinct pairs (a, b) proposed by the regions; a region's rows are few enough to hold as one list."""
-    grouped = members.groupBy("tree", "first").agg(F.collect_list(F.struct("id", "component", "signature")).alias("rows"))
+    """Distinct pairs (a, b) proposed by the regions, which pass by one after the other in sorted order.
+
+    A class with further plausible partners in a region is listed once without a partner (b is null).
+    """
+    ordered = members.repartition("tree", "first").sortWithinPartitions("tree", "first")
+
+    def pairs(rows: list[np.ndarray]) -> pa.RecordBatch:
+        tree, first, ids, component, signs = rows
+        cuts = np.flatnonzero(np.append(True, (tree[1:] != tree[:-1]) | (first[1:] != first[:-1])))
+        out, crowd = [np.zeros((0, 2), dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        for a, b in zip(cuts, np.append(cuts[1:], len(ids))):
+            if b - a > 1 and (component[a:b] != component[a]).any():
+                chosen, more = propose(signs[a:b], component[a:b], partners, least)
+                out.append(ids[a:b][chosen])
+                crowd.append(ids[a:b][more])
+        both = np.unique(np.sort(np.concatenate(out), axis=1), axis=0)
+        crowd = np.unique(np.concatenate(crowd))
+        return pa.RecordBatch.from_arrays([pa.array(np.append(both[:, 0], crowd)), pa.concat_arrays(
+            [pa.array(both[:, 1]), pa.nulls(len(crowd), pa.int64())])], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
         for batch in batches:
-            rows = batch.column("rows")
-            edge, flat = rows.offsets.to_numpy(), rows.values
-            ids, component = flat.field("id").to_numpy(), flat.field("component").to_numpy()
-            signs = ts.equal_rows(flat.field("signature"), HASHES)
-            out = [np.zeros((0, 2), dtype=np.int64)]
-            for a, b in zip(edge[:-1], edge[1:]):
-                out.append(ids[a:b][propose(signs[a:b], component[a:b], partners, least)])
-            both = np.unique(np.sort(np.concatenate(out), axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
-
-    mixed = grouped.where(F.size(F.array_distinct("rows.component")) > 1).select("rows")
-    return mixed.mapInArrow(run, "a long, b long").distinct()
+            if not batch.num_rows:
+                continue
+            rows = [batch.column(x).to_numpy() for x in ("tree", "first", "id", "component")]
+            rows.append(ts.equal_rows(batch.column("signature"), HASHES))
+            if kept:
+                rows = [np.concatenate(x) for x in zip(kept, rows)]
+            last = int(np.argmax((rows[0] == rows[0][-1]) & (rows[1] == rows[1][-1])))
+            kept = [x[last:].copy() for x in rows]
+            if last:
+                yield pairs([x[:last] for x in rows])
+        if kept:
+            yield pairs(kept)
+
+    return ordered.select("tree", "first", "id", "component", "signature").mapInArrow(run, "a long, b long").distinct()
 
 
 def _buckets(signed: DataFrame) -> DataFrame:
@@ -234,100 +256,63 @@ def _hub_pairs(buckets: DataFrame, known: DataFrame, links: DataFrame, least: fl
     return pairs.where("a_component != b_component").mapInArrow(run, "a long, b long")
 
 
-def plausible(low: np.ndarray, component: np.ndarray, unit: np.ndarray, asks: np.ndarray, answers: np.ndarray,
-              least: float, partners: int | None, step: int = 512) -> np.ndarray:
-    """Index pairs, an asking and an answering row of one unit and different components, whose signatures are alike enough.
-
-    ``unit`` is ascending. With ``partners``, each asking row keeps only so many of its best matches.
-    """
-    out, asking = [np.zeros((0, 2), dtype=np.int64)], np.flatnonzero(asks)
-    first, last = np.searchsorted(unit, unit[asking]), np.searchsorted(unit, unit[asking], side="right")
-    for k in range(0, len(asking), step):
-        size = last[k:k + step] - first[k:k + step]
-        x = np.repeat(asking[k:k + step], size)
-        y = np.arange(size.sum()) + np.repeat(first[k:k + step] - np.cumsum(size) + size, size)
-        use = answers[y] & (component[x] != component[y])
-        x, y = x[use], y[use]
-        alike = (low[x] == low[y]).mean(axis=1)
-        use = alike >= least
-        x, y, alike = x[use], y[use], alike[use]
-        if partners:
-            order = np.lexsort((-alike, x))
-            x, y = x[order], y[order]
-            best = np.arange(len(x)) - np.searchsorted(x, x) < partners
-            x, y = x[best], y[best]
-        out.append(np.stack([x, y], axis=1))
-    return np.concatenate(out)
-
-
-def _bucket_pairs(buckets: DataFrame, known: DataFrame, least: float, partners: int | None = None) -> DataFrame:
-    """Distinct plausible pairs (a, b) of a bucket's classes in different components; all of them without ``partners``.
-
-    The classes outside a bucket's largest component ask, all classes answer. Both sides are dealt into parts of about
-    ``REGION`` classes and every two parts meet in a unit of their own, so no task holds a large bucket.
-    """
-    labelled = buckets.join(known.select("id", "component"), "id")
-    shares = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (shares.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
-             .where(F.col("components") > 1).select("bucket", "main"))
-    asks = F.col("component") != F.col("main.component")
-    n_ask = F.ceil((F.col("size") - F.col("main.n")) / REGION).cast("int")
-    n_answer = F.ceil(F.col("size") / REGION).cast("int")
-    own = F.xxhash64("id")
-
-    def unit(ask, answer, is_asking, is_answering):
-        return F.struct(ask.cast("int").alias("ask"), answer.cast("int").alias("answer"), is_asking.alias("asks"),
-                        is_answering.alias("answers"))
-
-    yes, no, zero = F.lit(True), F.lit(False), F.lit(0)
-    answering = F.transform(F.sequence(zero, n_ask - 1), lambda k: unit(k, F.pmod(own, n_answer), no, yes))
-    asking = F.transform(F.sequence(zero, n_answer - 1), lambda k: unit(F.pmod(own, n_ask), k, yes, no))
-    units = (F.when(n_answer == 1, F.array(unit(zero, zero, asks, yes)))
-             .when(asks, F.concat(answering, asking)).otherwise(answering))
-    dealt = labelled.join(mixed, "bucket").select("bucket", "id", F.explode(units).alias("unit")).select("bucket", "id", "unit.*")
-    grouped = dealt.join(known, "id").groupBy("bucket", "ask", "answer").agg(
-        F.collect_list(F.struct("id", "component", "signature", "asks", "answers")).alias("rows")).select("rows")
+def _rare_pairs(buckets: DataFrame, crowd: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of different components that the regions could not show and that may be similar enough.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.column("rows")
-            edge = rows.offsets.to_numpy()
-            flat = rows.values.slice(edge[0], edge[-1] - edge[0])
-            ids, component = flat.field("id").to_numpy(), flat.field("component").to_numpy()
-            asks, answers = (flat.field(x).to_numpy(zero_copy_only=False) for x in ("asks", "answers"))
-            found = plausible(ts.equal_rows(flat.field("signature"), HASHES), component,
-                              np.repeat(np.arange(len(rows)), np.diff(edge)), asks, answers, least, partners)
-            both = np.unique(np.sort(ids[found], axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
+    ``crowd`` lists the classes that had more plausible partners in a region than it proposed; classes of cut buckets
+    join them, if their bucket still holds several components. All others have met every plausible partner.
 
-    return grouped.mapInArrow(run, "a long, b long").distinct()
+    Shingles are ordered by the number of sets that hold them. If the first one that two sets share stands at places
+    p and q, they share at most what follows there, which must reach the wanted similarity. Each shingle's largest
+    component only answers, so members of one component do not meet.
+    """
+    component = F.coalesce("component", "id").alias("component")
+    placed = buckets.join(labels, "id", "left").select("bucket", "id", "size", component)
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    placed = placed.join(mixed.select("bucket"), "bucket")
+    known = placed.select("id", "component").distinct()
+    hidden = placed.where(F.col("size") > REGION).select("id").unionByName(crowd).distinct()
+    known = materialize(known.join(hidden, "id"), "open_classes")
+    # Both the count and the join use this one exchange.
+    tokens = sets.join(known.select("id"), "id").select("id", F.explode("shingles").alias("shingle")).repartition("shingle")
+    often = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
+    # A shingle that no other set has comes before all shared ones, so it only shifts their places.
+    shared = tokens.join(often, "shingle")
+    own = Window.partitionBy("id")
+    shared = shared.withColumns({"rank": F.row_number().over(own.orderBy("often", "shingle")), "shared": F.count(F.lit(1)).over(own)})
+    sizes = known.join(sets.select("id", F.size("shingles").alias("n")), "id")
+    front = shared.select("id", "shingle", (F.col("shared") - F.col("rank") + 1).alias("rest")).join(sizes, "id")
+    front = materialize(front.where(100 * F.col("rest") >= percent * F.col("n")), "rare_shingles")
+    shares = front.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("rows"))
+    main = shares.groupBy("shingle").agg(F.max(F.struct("rows", "component"))["component"].alias("main"),
+                                         F.count(F.lit(1)).alias("components")).where("components > 1").drop("components")
+    front = front.join(main, "shingle")
+    asks = front.where("component != main").select("shingle", *(F.col(x).alias(f"{x}_") for x in ("id", "component", "n", "rest")))
+    enough = (100 + percent) * F.least("rest", "rest_") >= percent * (F.col("n") + F.col("n_"))
+    return (front.join(asks, (front["shingle"] == asks["shingle"]) & (F.col("component") != F.col("component_")) & enough)
+            .select(F.least("id", "id_").alias("a"), F.greatest("id", "id_").alias("b")).distinct())
+
+
+def _full_sets(texts: DataFrame, size: int) -> DataFrame:
+    """(id, shingles): the hashes of all distinct shingles of each text."""
+    def make():
+        def compute(batch: pa.RecordBatch) -> list:
+            count, hashes = [np.zeros(1, dtype=np.int64)], []
+            for block in ts.blocks(batch.column("text")):
+                found, doc = shingles(block, size)
+                count.append(ts.per_doc(doc, block.n_docs))
+                hashes.append(found.view(np.int64))
+            return [pa.ListArray.from_arrays(np.cumsum(np.concatenate(count)).astype(np.int32), np.concatenate(hashes))]
+        return compute
+    return add_struct(texts, "set", "shingles array<long>", make, drop=("text",)).select("id", "set.shingles")
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    texts = materialize(texts.join(materialize(ends, "pair_ends"), "id", "left_semi"), "pair_texts")
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                sets = []
-                for side in ("left", "right"):
-                    own = []
-                    for block in ts.blocks(part.column(side)):
-                        found, doc = shingles(block, size)
-                        own += np.split(found, np.searchsorted(doc, np.arange(1, block.n_docs)))
-                    sets.append(own)
-                keep = []
-                for x, y in zip(*sets):
-                    shared = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return both.mapInArrow(run, "a long, b long").distinct()
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"))
+    both = both.select("a", "b", (F.size("left") + F.size("right")).alias("n"), F.size(F.array_intersect("left", "right")).alias("shared"))
+    return both.where((F.col("shared") > 0) & (100 * F.col("shared") >= percent * (F.col("n") - F.col("shared")))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
@@ -350,12 +335,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     buckets = _buckets(signed)
     low = F.substring("signature", 1, HASHES).alias("signature")
     signed = materialize(signed.join(buckets.select("id").distinct(), "id", "left_semi").select("id", low), "bucket_signatures")
+    sets = materialize(_full_sets(source.join(signed.select("id"), "id", "left_semi"), size), "full_sets")
 
     least = percent / 100 - SLACK
-    searches = [lambda known, links: _pairs(members.join(known, "id"), PARTNERS, least),
+    alone = signed.select("id", F.col("id").alias("component"), "signature")
+    proposed = materialize(_pairs(members.join(alone, "id"), PARTNERS, least), "proposed")
+    crowd = proposed.where("b is null").select(F.col("a").alias("id"))
+    searches = [lambda known, links: proposed.where("b is not null"),
                 lambda known, links: _hub_pairs(buckets, known, links, least),
-                lambda known, links: _bucket_pairs(buckets, known, least, 2 * PARTNERS),
-                lambda known, links: _bucket_pairs(buckets, known, least)]
+                lambda known, links: _rare_pairs(buckets, crowd, sets, labels, percent)]
     tested = links = signed.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     labels = signed.select("id", F.col("id").alias("component")).limit(0)
     for search in searches:
@@ -363,7 +351,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         pairs = materialize(search(known, links).join(tested, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
             continue
-        found = materialize(_confirm(pairs, source, size, percent), "links")
+        found = materialize(_confirm(pairs, sets, percent), "links")
         tested = tested.unionByName(pairs)
         if not found.isEmpty():
             links = links.unionByName(found)
