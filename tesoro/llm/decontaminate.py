@@ -28,8 +28,6 @@ from . import textscan as ts
 from .arrowmap import add_struct, free_name
 
 WINDOW_WORDS = 10
-#: Items with fewer words may be ordinary phrases.
-DISTINCTIVE_WORDS = 5
 PART_BYTES = 32 << 20
 FIELDS = "n_words long, ranges array<long>, items array<string>"
 
@@ -193,18 +191,18 @@ def hit_words(overlap: str) -> F.Column:
                        lambda a, x: a + x)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS, only_distinctive: bool = True,
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS, least_words: int = 1,
                       **options) -> DataFrame:
     """Documents without a benchmark passage, with their columns unchanged.
 
-    An item of fewer than ``n`` words counts where a document holds it whole. Items
-    of fewer than ``DISTINCTIVE_WORDS`` may be ordinary phrases, so by default they
-    do not condemn a document here.
+    An item of fewer than ``n`` words counts where a document holds it whole. Very
+    short items may be ordinary phrases: those of fewer than ``least_words`` words
+    condemn no document.
     """
-    if only_distinctive:
+    if least_words > 1:
         item_text = options.get("item_text", "text")
         words = F.regexp_count(F.lower(item_text), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
-        benchmark = benchmark.where(words >= min(n, DISTINCTIVE_WORDS))
+        benchmark = benchmark.where(words >= least_words)
     name = free_name(docs, "overlap")
     return with_overlap(docs, benchmark, name, n=n, **options).where(F.size(f"{name}.ranges") == 0).drop(name)
 

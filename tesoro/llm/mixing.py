@@ -76,7 +76,8 @@ def with_position(docs: DataFrame, name: str, weights: DataFrame | None = None,
     """``docs`` plus a struct column: weight, cycle, block number in the source, slot, and order inside the block.
 
     Rows of a source are taken in the order of their hash. ``weights`` has one
-    row (source, weight) for each source, null included.
+    row (source, weight) for each source, null included; a source without a weight
+    of at least 1 is an error, since its rows would have no place.
     """
     size, mark, part, before, order = (free_name(docs, x) for x in ("size_", "source_", "slice_", "before_", "order_"))
     origin = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
@@ -87,6 +88,9 @@ def with_position(docs: DataFrame, name: str, weights: DataFrame | None = None,
         weights = default_weights(sizes)
     else:
         weights = weights.select(F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source"), "weight")
+        without = sizes.join(weights.where("weight >= 1"), "source", "left_anti").select("source").take(5)
+        if without:
+            raise ValueError(f"sources without a weight of at least 1: {', '.join(r['source'][1:] or 'null' for r in without)}")
     plan = materialize(cycle_slots(weights).join(sizes, "source").withColumn(
         "slices", F.ceil((F.col("chars") + 1) / slice_chars)), "mixing_plan")
     plan = F.broadcast(plan.select(F.col("source").alias(mark), F.struct("weight", "cycle", "slots", "slices").alias(name)))

@@ -58,7 +58,7 @@ def test_documents_without_passages_stay_as_they_are(spark):
     docs, items = rows()
     long_items = [(i, t) for i, t in items if len(words(t)) >= 5]
     bench, frame = spark.createDataFrame(items, ITEMS), spark.createDataFrame(docs, DOCS)
-    kept = d.drop_contaminated(frame, bench, n=5)
+    kept = d.drop_contaminated(frame, bench, n=5, least_words=5)
     assert kept.columns == frame.columns
     assert sorted(map(str, kept.collect())) == sorted(
         str(r) for r in frame.collect() if not plain(r["text"], long_items, 5)[1])
@@ -77,4 +77,5 @@ def test_documents_with_a_short_item_go(spark):
     frame = spark.createDataFrame([(1, "So: name the largest moon of Saturn, please.", None), (2, "name the largest moon", None),
                                    (3, "Yes, of course.", None)], DOCS)
     bench = spark.createDataFrame([("q", "Name the largest moon of Saturn."), ("phrase", "of course")], ITEMS)
-    assert sorted(r["doc_id"] for r in d.drop_contaminated(frame, bench).collect()) == [2, 3]
+    assert sorted(r["doc_id"] for r in d.drop_contaminated(frame, bench, least_words=5).collect()) == [2, 3]
+    assert [r["doc_id"] for r in d.drop_contaminated(frame, bench).collect()] == [2]

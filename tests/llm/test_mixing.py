@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tesoro.llm import mixing
@@ -39,3 +40,12 @@ def test_rows_are_whole_and_blocks_follow_the_text(spark):
     assert [b for b, _ in hot] == list(range(108)) and all(900 < n < 1100 for _, n in hot[:-1])
     assert mixing.mix(frame).columns == frame.columns and mixing.mix(frame).count() == len(rows)
     assert mixing.mix(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("weights", [[("a", 1)], [("a", 1), ("b", 0), (None, 2)], [("a", 1), ("b", 3)]])
+def test_no_source_is_dropped_for_want_of_a_weight(spark, weights):
+    docs = spark.createDataFrame([(1, "x", "a"), (2, "y", "b"), (3, "z", None)], "doc_id long, text string, source string")
+    with pytest.raises(ValueError, match="without a weight"):
+        mixing.mix(docs, weights=spark.createDataFrame(weights, "source string, weight int"))
+    whole = spark.createDataFrame([("a", 1), ("b", 3), (None, 1), ("gone", 2)], "source string, weight int")
+    assert mixing.mix(docs, weights=whole).count() == 3
