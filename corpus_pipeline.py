@@ -8,8 +8,12 @@ from tesoro.llm import decontaminate, langid, mixing, neardup, tokenfiles
 from tesoro.session import fresh_dir, materialize
 
 
+#: Benchmark items of fewer words may be ordinary phrases and condemn no document.
+LEAST_BENCHMARK_WORDS = 5
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with at least one letter, in a language that the labels know."""
+    """Documents with at least one letter; each then is nearest to one of the labelled languages."""
     return langid.keep_known(docs)
 
 
@@ -20,7 +24,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no ten-word run of a benchmark item and no whole item of five to nine words."""
-    return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"),
+                                           least_words=LEAST_BENCHMARK_WORDS)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
