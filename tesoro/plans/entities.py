@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalize_name
 from ..operators.components import connected_labels
+from ..operators.dedup import resolve_customers
 from ..operators.knn import nearest_neighbours
+from ..operators.nearest import nearest_distance
 from ..sources.tables import read_table
 from ..session import work_root
 
@@ -117,3 +119,28 @@ SELECT COALESCE(cc.country_code, b.country_code) AS country_code, COALESCE(cc.ci
   COALESCE(branches, 0) > 0 AS covered
 FROM cc FULL OUTER JOIN b ON cc.country_code IS NOT DISTINCT FROM b.country_code AND cc.city IS NOT DISTINCT FROM b.city
 """
+
+
+def branch_reach(spark: SparkSession, base_dir: str, distance: float = 100.0) -> DataFrame:
+    """Customers whose city lies farther than ``distance`` km from every branch.
+
+    Distances are worked out once per city; customers of a city without coordinates are left out.
+    """
+    cities = nearest_distance(read_table(spark, base_dir, "dim_ciudades"), read_table(spark, base_dir, "dim_sucursales"), "city")
+    customers = resolve_customers(read_table(spark, base_dir, "dim_clientes"), ["country_code", "city"])
+    return customers.join(cities.where(F.col("distance_km") > distance), "city").select(
+        "customer_id", "country_code", "city", "distance_km")
+
+
+BRANCH_REACH_SQL = """
+WITH c AS (
+  SELECT customer_id, arg_min_null(country_code, (acquisition_date, customer_name)) AS country_code,
+    arg_min_null(city, (acquisition_date, customer_name)) AS city
+  FROM dim_clientes GROUP BY customer_id),
+d AS (
+  SELECT p.city, MIN(2 * 6371 * asin(sqrt(LEAST(1, pow(sin(radians(b.latitude - p.latitude) / 2), 2)
+    + cos(radians(p.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - p.longitude) / 2), 2))))) AS distance_km
+  FROM dim_ciudades p, dim_sucursales b
+  WHERE NOT isnan(p.latitude) AND NOT isnan(p.longitude) AND NOT isnan(b.latitude) AND NOT isnan(b.longitude) GROUP BY p.city)
+SELECT customer_id, country_code, city, distance_km FROM c JOIN d USING (city) WHERE distance_km > 100
+"""

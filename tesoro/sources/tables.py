@@ -42,7 +42,9 @@ SCHEMAS: dict[str, StructType] = {
                                 ("narrative", S), ("batch_id", L), ("ingested_at", TS)),
     "permisos_pais": _schema(("principal", S), ("role", S), ("country_code", S), ("granted_at", TS),
                              ("revoked_at", TS)),
+    "dim_ciudades": _schema(("city", S), ("country_code", S), ("latitude", D), ("longitude", D)),
 }
+SCHEMAS["fact_cartera_anterior"] = SCHEMAS["fact_cartera_creditos"]
 
 # The five published tables of the data set, in build order.
 PUBLISHED = ["dim_clientes", "dim_sucursales", "fact_transacciones", "fact_cartera_creditos", "fact_kpis_diarios"]

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["dim_paises", "dim_sucursales", "dim_clientes", "fact_transacciones", "fact_cartera_creditos",
-          "fact_kpis_diarios", "core_movimientos", "permisos_pais", "nation", "region", "customer", "supplier",
+          "fact_kpis_diarios", "core_movimientos", "permisos_pais", "fact_cartera_anterior", "dim_ciudades", "nation", "region", "customer", "supplier",
           "part", "orders", "lineitem", "events"]
 
 
