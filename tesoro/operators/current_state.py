@@ -12,14 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.dates import utc_date
 from ..session import materialize, path_exists
+from ..sources.tables import SCHEMAS
 from .partitions import read_partitions, replace_partitions
 
 VERSION_FIELDS = ["customer_id", "posting_ts", "amount", "currency", "status", "narrative", "op", "batch_id"]
 STATE_COLUMNS = ["transaction_id", "customer_id", "posting_ts", "amount", "currency", "status", "narrative", "op",
                  "last_movement_seq", "last_batch_id", "posting_day"]
+STATE_SCHEMA = StructType([StructField("posting_day", DateType()) if c == "posting_day"
+                           else StructField(c, SCHEMAS["core_movimientos"][c.removeprefix("last_")].dataType) for c in STATE_COLUMNS])
 OUTPUT_COLUMNS = ["transaction_id", "customer_id", "posting_ts", "amount", "currency", "status", "narrative",
                   "last_movement_seq", "last_batch_id"]
 
@@ -87,4 +91,4 @@ def merge_into_state(spark: SparkSession, movements: DataFrame, state_dir: str,
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The live rows of a state table."""
-    return read_partitions(spark, state_dir).where(F.col("op") != "D").select(*OUTPUT_COLUMNS, "posting_day")
+    return read_partitions(spark, state_dir, STATE_SCHEMA).where(F.col("op") != "D").select(*OUTPUT_COLUMNS, "posting_day")

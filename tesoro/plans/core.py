@@ -85,29 +85,33 @@ def _progress_dir(state_dir: str) -> str:
     return state_dir.rstrip("/") + "_progress"
 
 
-def applied_batches(spark: SparkSession, state_dir: str) -> set[int]:
-    """The batch_ids whose merge completed."""
-    path = _progress_dir(state_dir)
-    return {r[0] for r in spark.read.parquet(path).distinct().collect()} if path_exists(spark, path) else set()
+def batch_contents(movements: DataFrame) -> DataFrame:
+    """(batch_id, rows, content): what has been delivered of each batch, as a count and an order-free checksum."""
+    return movements.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"),
+                                             F.sum(F.xxhash64(*CORE_COLUMNS).cast("decimal(20,0)")).cast("string").alias("content"))
 
 
 def merge_core_batches(spark: SparkSession, movements: DataFrame, state_dir: str,
                        batches_per_merge: int = 1) -> DataFrame:
     """Apply posting batches in ascending batch_id to the current-state table and return its live rows.
 
-    Batches applied before are skipped, so a stopped run resumes where it left
-    off, and a batch that arrives after later ones is still applied. A merge may
-    take several batches at once: the winning version is the same either way.
+    A batch is skipped if it was merged before with the same rows, so a stopped run resumes where it left off. A
+    batch of which more has arrived since is merged again, and one that arrives after later ones is still applied;
+    merging rows twice changes nothing. A merge may take several batches at once: the winning version is the same.
     """
-    done = applied_batches(spark, state_dir)
-    batch_ids = [r[0] for r in movements.select("batch_id").distinct().orderBy("batch_id").collect() if r[0] not in done]
-    for i in range(0, len(batch_ids), max(1, batches_per_merge)):
-        chunk = batch_ids[i:i + max(1, batches_per_merge)]
-        named = [b for b in chunk if b is not None]
-        own = F.col("batch_id").isin(*named)
-        merge_into_state(spark, movements.where(own | F.col("batch_id").isNull() if None in chunk else own), state_dir)
-        (spark.createDataFrame([(b,) for b in chunk], "batch_id bigint").write.mode("append")
-         .parquet(_progress_dir(state_dir)))
+    seen, todo = _progress_dir(state_dir), batch_contents(movements)
+    if path_exists(spark, seen):
+        done = spark.read.schema(todo.schema).parquet(seen)
+        todo = todo.join(done, [todo[c].eqNullSafe(done[c]) for c in todo.columns], "left_anti")
+    batches = todo.orderBy("batch_id").collect()
+    if not batches and not path_exists(spark, state_dir):
+        merge_into_state(spark, movements, state_dir)
+    for i in range(0, len(batches), max(1, batches_per_merge)):
+        chunk = batches[i:i + max(1, batches_per_merge)]
+        own = F.col("batch_id").isin(*(r["batch_id"] for r in chunk if r["batch_id"] is not None))
+        unnamed = any(r["batch_id"] is None for r in chunk)
+        merge_into_state(spark, movements.where(own | F.col("batch_id").isNull() if unnamed else own), state_dir)
+        spark.createDataFrame(chunk, todo.schema).write.mode("append").parquet(seen)
     return read_state(spark, state_dir).select(*OUTPUT_COLUMNS)
 
 

@@ -210,3 +210,36 @@ def test_core_extract_is_split_into_two_tables(spark, tables):
     assert spark.read.parquet(f"{base}/out/valid").count() + spark.read.parquet(f"{base}/out/quarantine").count() == 3
     replays = spark.read.parquet(f"{base}/out/quarantine").where(F.array_contains("failed_rules", "replay"))
     assert replays.count() == 1
+
+
+def test_a_batch_that_arrives_in_parts_is_merged_whole(spark, moves):
+    state = _new_dir() + "/state"
+    core.merge_core_batches(spark, moves.where("batch_id <= 20260110 and movement_seq != 7"), state)
+    assert _rows(core.merge_core_batches(spark, moves, state)) == _rows(current_state(moves).drop("posting_day"))
+    only_the_rest = spark.createDataFrame([_mv(8, "T8", "I", "Aprobada", 1.0, 20260110)], SCHEMAS["core_movimientos"])
+    got = core.merge_core_batches(spark, only_the_rest, state)
+    assert {r["transaction_id"] for r in got.collect()} == {"T1", "T3", "T4", "T5", "T8"}
+
+
+def test_an_empty_extract_makes_an_empty_state(spark, moves):
+    state = _new_dir() + "/state"
+    assert core.merge_core_batches(spark, moves.limit(0), state).count() == 0
+    assert core.merge_core_batches(spark, moves, state).count() == 4
+
+
+def test_stored_tables_hold_nothing_but_their_rows(spark, sf001, moves):
+    """Read with Spark's plain reader, as any other user of the tables would."""
+    root = _new_dir()
+    tx = read_table(spark, sf001, "fact_transacciones").where(F.col("transaction_date") < dt.date(2025, 2, 1))
+    days = [dt.date(2025, 1, 1) + dt.timedelta(k) for k in range(40)]
+    medallion.nightly_load(spark, tx, f"{root}/t", f"{root}/r", days)
+    assert spark.read.parquet(f"{root}/t").count() == tx.count()
+    rest = tx.where(F.col("transaction_date") != dt.date(2025, 1, 7))
+    medallion.nightly_load(spark, rest, f"{root}/t", f"{root}/r", days)
+    stored = spark.read.parquet(f"{root}/t")
+    assert stored.count() == rest.count() and dict(stored.dtypes)["transaction_date"] == "date"
+    gold = medallion.medallion_gold_activity(spark, sf001, f"{root}/gold")
+    assert spark.read.parquet(f"{root}/gold/gold").count() == gold.count()
+    _land(spark, moves, f"{root}/in", [20260106, 20260110])
+    cs.run_core_bronze(spark, f"{root}/in", f"{root}/bronze", f"{root}/cp")
+    assert spark.read.parquet(f"{root}/bronze").count() == 5
