@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 
+#: Rows handled and handed back at a time; whole batches of long texts would take much memory on both sides.
+PART_ROWS = 1000
+
+
 def free_name(df: DataFrame, wish: str) -> str:
     """A column name that the frame does not use yet, whatever the case of its letters."""
     taken = {c.lower() for c in df.columns}
@@ -32,11 +36,13 @@ def add_struct(df: DataFrame, name: str, fields: str, make: Callable[[], Callabl
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for at in range(0, whole.num_rows, PART_ROWS):
+                batch = whole.slice(at, PART_ROWS)
                 made = pa.StructArray.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x
                                                    for x in compute(batch)], names=names)
                 yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), made],
                                                  names=[*(f.name for f in kept), name])
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, StructType([*kept, StructField(name, kind)]))
