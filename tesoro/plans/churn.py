@@ -1,20 +1,23 @@
-"""Customer churn: activity decay features at a cutoff date, and a model on them."""
+"""Customer churn: activity decay features at a cutoff date, a model on them, and their drift."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import APPROVED, AS_OF
 from ..functions.dates import lit_date, month_start
 from ..functions.money import money_sum, ratio
 from ..operators.auc import grouped_auc
+from ..operators.bins import equal_bins
+from ..operators.broadcast import bounded_broadcast
 from ..operators.dedup import distinct_transactions
 from ..session import fresh_dir, materialize
 from ..sources.tables import read_table
@@ -128,3 +131,57 @@ def churn_model(spark: SparkSession, base_dir: str, out_dir: str | None = None,
             quality = grouped_auc(held_out, ["part"], "score", "churned").first()["auc"]
     return spark.createDataFrame([(report["train_rows"], report["test_rows"], report["test_positives"], quality)],
                                  "train_rows bigint, test_rows bigint, test_positives bigint, auc double")
+
+
+DRIFT_FEATURES = ["tx_90d", "amount_90d", "tx_prev_90d", "amount_prev_90d", "tx_ratio", "days_since_last"]
+BASELINE = dt.date(2025, 12, 31)
+BINS = 10
+LEAST_SHARE = 0.0001
+
+
+def population_stability(baseline: DataFrame, current: DataFrame, features: Sequence[str] = DRIFT_FEATURES) -> DataFrame:
+    """Per feature, how far the current values have moved between the tenths of the baseline (population stability index).
+
+    Missing values are a bin of their own. The index is NULL if either table is empty.
+    """
+    long = lambda df: df.select(F.explode(F.array(*(
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features))).alias("v")).select("v.*")
+    values = long(baseline).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("before"), F.lit(0).cast("long").alias("after")).unionByName(
+        long(current).groupBy("feature", "value").agg(F.lit(0).cast("long").alias("before"), F.count(F.lit(1)).alias("after")))
+    values = materialize(values, "feature_values")
+    edges = equal_bins(values.where("before > 0 and value is not null"), "feature", "value", "before", BINS)
+    place = F.when(F.col("value").isNull(), BINS).otherwise(F.size(F.filter(F.coalesce("edges", F.array().cast("array<double>")), lambda e: e < F.col("value"))))
+    binned = values.join(bounded_broadcast(edges), "feature", "left").groupBy("feature", place.alias("bin")).agg(
+        F.sum("before").alias("before"), F.sum("after").alias("after"))
+    whole = Window.partitionBy("feature")
+    p, q = (F.greatest(ratio(c, F.sum(c).over(whole)), F.lit(LEAST_SHARE)) for c in ("before", "after"))
+    moved = binned.select("*", ((q - p) * F.ln(q / p)).alias("moved")).groupBy("feature").agg(
+        F.sum("before").alias("baseline_rows"), F.sum("after").alias("current_rows"),
+        *(F.coalesce(F.sum(F.when(F.col("bin") == BINS, F.col(c))), F.lit(0)).alias(f"{name}_missing")
+          for c, name in (("before", "baseline"), ("after", "current"))), F.sum("moved").alias("psi"))
+    named = baseline.sparkSession.createDataFrame([(f,) for f in features], "feature string").join(moved, "feature", "left")
+    counts = ["baseline_rows", "current_rows", "baseline_missing", "current_missing"]
+    both = (F.col("baseline_rows") > 0) & (F.col("current_rows") > 0)
+    return named.select("feature", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts), F.when(both, F.col("psi")).alias("psi"))
+
+
+def feature_drift(spark: SparkSession, base_dir: str, baseline: dt.date = BASELINE, current: dt.date = CUTOFF) -> DataFrame:
+    """How far each activity feature has moved since the date at which the served model was trained."""
+    return population_stability(*(customer_churn_features(spark, base_dir, day) for day in (baseline, current)))
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH b AS ({CUSTOMER_CHURN_FEATURES_SQL.replace("2026-03-31", "2025-12-31")}), c AS ({CUSTOMER_CHURN_FEATURES_SQL}),
+v AS ({" UNION ALL ".join(f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value, {n} AS late FROM {t}"
+                          for f in DRIFT_FEATURES for n, t in ((0, "b"), (1, "c")))}),
+r AS (SELECT feature, value, COUNT(*) OVER (PARTITION BY feature ORDER BY value) AS below, COUNT(*) OVER (PARTITION BY feature) AS n
+      FROM v WHERE late = 0 AND value IS NOT NULL),
+e AS (SELECT feature, i, MIN(value) AS edge FROM r, range(1, 10) t(i) WHERE below * 10 >= i * n GROUP BY 1, 2),
+x AS (SELECT feature, late, CASE WHEN value IS NULL THEN 10 ELSE (SELECT COUNT(*) FROM e WHERE e.feature = v.feature AND e.edge < v.value) END AS bin FROM v),
+h AS (SELECT feature, bin, COUNT(*) FILTER (late = 0) AS p, COUNT(*) FILTER (late = 1) AS q FROM x GROUP BY 1, 2),
+s AS (SELECT *, GREATEST(p / SUM(p) OVER (PARTITION BY feature), 0.0001) AS ps, GREATEST(q / SUM(q) OVER (PARTITION BY feature), 0.0001) AS qs FROM h)
+SELECT feature, CAST(SUM(p) AS BIGINT) AS baseline_rows, CAST(SUM(q) AS BIGINT) AS current_rows,
+  CAST(COALESCE(SUM(p) FILTER (bin = 10), 0) AS BIGINT) AS baseline_missing, CAST(COALESCE(SUM(q) FILTER (bin = 10), 0) AS BIGINT) AS current_missing,
+  CASE WHEN SUM(p) > 0 AND SUM(q) > 0 THEN SUM((qs - ps) * ln(qs / ps)) END AS psi
+FROM s GROUP BY feature
+"""

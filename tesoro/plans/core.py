@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_spine, lit_date, utc_date, yyyymmdd
-from ..functions.money import money_sum
+from ..functions.money import TOTAL, money, money_sum
 from ..operators.dedup import distinct_transactions
 from ..operators.current_state import OUTPUT_COLUMNS, current_state, merge_into_state, read_state
+from ..operators.matching import match_one_to_one
 from ..session import fresh_dir, materialize, path_exists, work_root
 from ..sources.tables import ROW_ID, SCHEMAS, read_table
 
@@ -182,6 +183,21 @@ FROM l FULL OUTER JOIN r ON l.transaction_id = r.transaction_id
 """
 
 
+def match_core_postings(spark: SparkSession, base_dir: str, start: dt.date = WINDOW_START, end: dt.date = WINDOW_END,
+                        max_days: int = 3, max_gap: float = 1.0) -> DataFrame:
+    """Pair warehouse transactions with live core postings by customer, amount and date, as if they shared no id.
+
+    Every transaction and posting of the window appears once, alone where nothing free is near enough. Ids only name
+    the rows and break ties. An amount that is not a number matches nothing.
+    """
+    side = lambda df, day: df.select(F.col("transaction_id").alias("id"), F.col("customer_id").alias("party"), F.col(day).alias("day"),
+                                     (money(F.nanvl("amount", F.lit(None).cast("double"))) * 100).cast("long").alias("cents"))
+    matched = match_one_to_one(side(_warehouse_window(spark, base_dir, start, end), "transaction_date"),
+                               side(_core_window(spark, base_dir, start, end), "posting_day"), max_days, round(max_gap * 100))
+    return matched.select("left_id", "right_id", F.col("party").alias("customer_id"), "days_apart",
+                          (F.col("cents_apart").cast("decimal(20,0)") / 100).cast(TOTAL).alias("amount_gap"))
+
+
 def reconcile_daily_totals(spark: SparkSession, base_dir: str, start: dt.date = WINDOW_START,
                            end: dt.date = WINDOW_END, tolerance: float = AMOUNT_TOLERANCE) -> DataFrame:
     """Daily counts and exact amounts of the warehouse against the core current state, every day of the window."""

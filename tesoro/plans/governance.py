@@ -1,6 +1,6 @@
-"""Column- and row-level security extracts.
+"""Column- and row-level security extracts, and an anonymous one.
 
-Both produce restricted copies for a reader; they do not stop a user who can
+The first two produce restricted copies for a reader; they do not stop a user who can
 read the base tables.
 """
 
@@ -11,7 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import SEGMENTS
+from ..functions.classify import restore_case
+from ..operators.anonymity import k_groups
 from ..operators.broadcast import bounded_broadcast
+from ..operators.dedup import resolve_customers
+from ..session import materialize
 from ..sources.tables import read_table
 
 FULL_ACCESS_ROLES = ("oficial_cumplimiento", "auditor_interno")
@@ -82,3 +87,29 @@ WHERE country_code IN (
   WHERE principal = 'grp_analista_riesgo_05' AND granted_at <= TIMESTAMPTZ '2026-04-30 23:59:59+00'
     AND (revoked_at IS NULL OR revoked_at > TIMESTAMPTZ '2026-04-30 23:59:59+00') AND country_code IS NOT NULL)
 """
+
+
+def anonymize_customers(customers: DataFrame, k: int = 10, salt: str = "extract", **limits: int) -> DataFrame:
+    """Customers with a salted key and, in place of their own traits, those of a group of at least ``k`` customers.
+
+    Country, segment, credit score and acquisition date could single somebody out together, so only the group's
+    countries, segments and ranges are given. With fewer than ``k`` customers there are no rows.
+    """
+    traits = ["credit_score", "acquired", "country_name", "segment"]
+    own = resolve_customers(customers, ["country_name", "segment", "credit_score", "acquisition_date", "risk_profile", "kyc_status"])
+    own = materialize(own.withColumns({"segment": restore_case("segment", SEGMENTS), "acquired": F.unix_date("acquisition_date").cast("long")}),
+                      "single_customers")
+    groups = materialize(k_groups(own, traits[:2], traits[2:], k, **limits), "customer_groups")
+    day = lambda c: F.date_from_unix_date(c.cast("int"))
+    shown = groups.groupBy("part", "number").agg(
+        F.sort_array(F.collect_set("country_name")).alias("countries"), F.sort_array(F.collect_set("segment")).alias("segments"),
+        F.min("credit_score").alias("score_min"), F.max("credit_score").alias("score_max"),
+        day(F.min("acquired")).alias("acquired_min"), day(F.max("acquired")).alias("acquired_max"))
+    return own.join(groups.join(shown, ["part", "number"]), traits).select(
+        F.sha2(F.concat(F.lit(f"{salt}|"), "customer_id"), 256).alias("customer_key"), "countries", "segments", "score_min", "score_max",
+        "acquired_min", "acquired_max", "risk_profile", "kyc_status")
+
+
+def anonymous_customer_extract(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """A customer extract for outside analysts: at least ``k`` customers share every combination of identifying traits."""
+    return anonymize_customers(read_table(spark, base_dir, "dim_clientes"), k)

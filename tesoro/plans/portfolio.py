@@ -1,4 +1,4 @@
-"""The loan book across grains and over time: metric view, repayment calendar, roll rates, roll-forward."""
+"""The loan book across grains and over time: metric view, repayment calendar, roll rates, roll-forward, expected loss."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import AS_OF, DEFAULT_RISK, SEGMENTS
-from ..functions.classify import dpd_bucket, restore_case
+from ..functions.classify import BUCKETS, dpd_bucket, restore_case
 from ..functions.dates import lit_date
 from ..functions.money import TOTAL, money, money_sum, money_sum_if, ratio
+from ..operators.broadcast import bounded_broadcast
 from ..operators.dedup import resolve_customers
 from ..sources.tables import SCHEMAS, read_table
 from .risk import npl_measures
@@ -215,3 +216,64 @@ SELECT country_code, product_type, CAST(SUM(opening) AS DECIMAL(38,2)) AS openin
   CAST(SUM(closing) AS DECIMAL(38,2)) AS closing_balance, CAST(SUM(n) AS BIGINT) AS new_loans, CAST(SUM(x) AS BIGINT) AS exited_loans
 FROM flows GROUP BY 1, 2
 """
+
+
+def default_probabilities(earlier: DataFrame, later: DataFrame, months: int) -> DataFrame:
+    """(product_type, bucket, default_probability) within ``months`` months, by the moves between two monthly snapshots.
+
+    A loan in the last bucket has defaulted and one that has left the book never will. A bucket that held no loan keeps
+    its loans.
+    """
+    start, default = BUCKETS[:-1], BUCKETS[-1]
+    bucket = lambda: dpd_bucket(F.greatest("days_past_due", F.lit(0)))
+    now = later.select("loan_id", bucket().alias("to"))
+    moves = earlier.select("loan_id", "product_type", bucket().alias("from")).join(now, "loan_id", "left")
+    rates = moves.groupBy("product_type", "from").agg(F.array(*(F.count_if(F.col("to") == b) / F.count(F.lit(1)) for b in BUCKETS)).alias("row"))
+    seen = rates.groupBy("product_type").agg(F.map_from_entries(F.collect_list(F.struct("from", "row"))).alias("rates"))
+    stays = lambda b: F.array(*(F.lit(float(b == other)) for other in BUCKETS))
+    table = seen.select("product_type", F.array(*(F.coalesce(F.try_element_at("rates", F.lit(b)), stays(b)) for b in start)).alias("rates"))
+
+    def month(chance: Column, _: Column) -> Column:
+        after = lambda row: F.aggregate(F.zip_with(row, chance, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        return F.concat(F.transform("rates", after), F.array(F.lit(1.0)))
+
+    chance = F.aggregate(F.array_repeat(F.lit(0), months), stays(default), month)
+    each = F.explode(F.arrays_zip(F.array(*map(F.lit, BUCKETS)).alias("bucket"), chance.alias("default_probability"))).alias("b")
+    return table.select("product_type", each).select("product_type", F.col("b.bucket").alias("bucket"), "b.default_probability")
+
+
+def loan_expected_loss(spark: SparkSession, base_dir: str, months: int = 12, loss_rate: float = 0.45) -> DataFrame:
+    """Probability of default and expected loss of every current loan over the next months, for provisioning."""
+    later = read_table(spark, base_dir, "fact_cartera_creditos")
+    chances = default_probabilities(read_table(spark, base_dir, "fact_cartera_anterior"), later, months)
+    loans = later.withColumn("bucket", dpd_bucket(F.greatest("days_past_due", F.lit(0))))
+    loans = loans.join(bounded_broadcast(chances), ["product_type", "bucket"], "left")
+    chance = F.coalesce("default_probability", (F.col("bucket") == BUCKETS[-1]).cast("double"))
+    open_balance = F.greatest(F.nanvl("outstanding_balance", F.lit(0.0)), F.lit(0.0))
+    return loans.select("loan_id", "country_code", "product_type", "bucket", chance.alias("default_probability"),
+                        (chance * loss_rate * open_balance).alias("expected_loss"))
+
+
+_LATE_SQL = _BUCKET_SQL.format("GREATEST({0}.days_past_due, 0)")
+
+LOAN_EXPECTED_LOSS_SQL = f"""
+WITH RECURSIVE moves AS (
+  SELECT a.product_type, {_LATE_SQL.format('a')} AS f, CASE WHEN b.loan_id IS NOT NULL THEN {_LATE_SQL.format('b')} END AS t
+  FROM fact_cartera_anterior a LEFT JOIN fact_cartera_creditos b ON a.loan_id = b.loan_id),
+grid AS (SELECT * FROM (SELECT DISTINCT product_type FROM fact_cartera_creditos), (VALUES ('Al_Dia'), ('1-30'), ('31-60'), ('61-90'), ('Mayor_90')) v(b)),
+rates AS (
+  SELECT product_type, f, t, COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY product_type, f) AS rate FROM moves GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT product_type, b, b, 1 FROM grid WHERE (product_type, b) NOT IN (SELECT (product_type, f) FROM moves)),
+p AS (
+  SELECT product_type, b, CAST(b = 'Mayor_90' AS DOUBLE) AS q, 0 AS m FROM grid
+  UNION ALL
+  SELECT r.product_type, r.f, CASE WHEN r.f = 'Mayor_90' THEN 1 ELSE SUM(r.rate * p.q) END, p.m + 1
+  FROM p JOIN (SELECT * FROM rates UNION ALL SELECT product_type, 'Mayor_90', 'Mayor_90', 0 FROM grid WHERE b = 'Mayor_90') r
+    ON r.product_type = p.product_type AND r.t = p.b
+  WHERE p.m < 12 GROUP BY r.product_type, r.f, p.m),
+l AS (SELECT *, {_LATE_SQL.format('c')} AS bucket FROM fact_cartera_creditos c)
+SELECT loan_id, country_code, l.product_type, bucket, COALESCE(q, 0) AS default_probability,
+  COALESCE(q, 0) * 0.45 * CASE WHEN isnan(outstanding_balance) OR outstanding_balance < 0 THEN 0 ELSE outstanding_balance END AS expected_loss
+FROM l LEFT JOIN p ON p.product_type = l.product_type AND p.b = l.bucket AND p.m = 12
+"""
