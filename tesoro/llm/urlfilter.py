@@ -61,11 +61,16 @@ def with_rule(urls: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
 
 
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(source, target) addresses of canonical links and of redirects that a page itself names."""
-    tag = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
-    jump = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"
-    found = pages.select(F.col(url).alias("source"), F.explode(F.array(
-        F.regexp_extract(html, tag, 1), F.regexp_extract(html, jump, 1))).alias("to")).where(F.col("to") != "")
+    """(source, target) addresses of a page's first canonical link and of the first redirect that it names itself.
+
+    Whole tags are cut out first and their attributes read then, so the work grows with the length of the page, however
+    many tags are left open.
+    """
+    canonical = r"(?is)^<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
+    jump = r"(?is)^<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"
+    tags = pages.select(F.col(url).alias("source"), F.regexp_extract_all(html, F.lit(r"(?i)<(?:link|meta)\b[^<>]*>"), F.lit(0)).alias("tags"))
+    first = lambda pattern: F.get(F.filter(F.transform("tags", lambda t: F.regexp_extract(t, pattern, 1)), lambda t: t != ""), F.lit(0))
+    found = tags.where(F.size("tags") > 0).select("source", F.explode(F.array(first(canonical), first(jump))).alias("to")).where(F.col("to").isNotNull())
     scheme, site = F.regexp_extract("source", r"^(.*?:)//", 1), F.regexp_extract("source", r"^(.*?://[^/?#]*)", 1)
     folder = F.concat(site, F.regexp_extract(url_path(F.col("source")), r"^(.*/)?", 0))
     target = (F.when(F.col("to").contains("://"), F.col("to")).when(F.startswith("to", F.lit("//")), F.concat(scheme, "to"))
