@@ -2,7 +2,9 @@
 
 The source ``warc`` plans one partition for each archive file. Filters on the record
 type and on header columns are pushed into the reader, which parses a record's
-headers first and seeks past the payload of a record that no one asked for.
+headers first and seeks past the payload of a record that no one asked for. Archives
+whose name ends in ``.gz`` are unpacked while they are read. An HTTP length that is
+missing or no number does not matter: a payload ends where its record ends.
 
 A page whose payload equals another one's, and is long enough, is stored as a
 ``revisit`` record that refers to the other and repeats only the HTTP headers. Null
@@ -12,6 +14,7 @@ them.
 
 from __future__ import annotations
 
+import gzip
 import io
 import re
 from collections.abc import Iterator
@@ -104,7 +107,7 @@ class WarcReader(DataSourceReader):
             return
         files, place = locate(partition.path)
         rows, size = [], 0
-        with io.BufferedReader(files.open_input_file(place), 1 << 18) as file:
+        with io.BufferedReader(files.open_input_file(place), 1 << 18) as stored, self._unpacked(stored, place) as file:
             while line := file.readline():
                 if not line.strip():
                     continue
@@ -124,6 +127,10 @@ class WarcReader(DataSourceReader):
         if rows:
             yield self._batch(rows)
 
+    @staticmethod
+    def _unpacked(stored: io.BufferedReader, place: str) -> io.BufferedIOBase:
+        return io.BufferedReader(gzip.GzipFile(fileobj=stored), 1 << 18) if place.endswith(".gz") else stored
+
     @staticmethod
     def _headers(file: io.BufferedReader) -> dict[str, str]:
         head = {}
@@ -137,7 +144,9 @@ class WarcReader(DataSourceReader):
         if "application/http" in head.get("content-type", ""):
             file.readline()
             http = self._headers(file)
-            length = int(http.get("content-length", end - file.tell()))
+            length = end - file.tell()
+            if head.get("warc-type") == "revisit" and re.fullmatch("[0-9]{1,18}", http.get("content-length", "")):
+                length = int(http["content-length"])
         payload = file.read(end - file.tell()) if self.with_payload and head.get("warc-type") != "revisit" else None
         return (*(head.get(name) for name in HEADER_COLUMNS.values()), length, list(head.items()), payload)
 

@@ -40,3 +40,27 @@ def test_no_pages(spark):
     folder = tempfile.mkdtemp(prefix="warc-") + "/none"
     warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), folder)
     assert warc.read_warc(spark, folder).count() == 0
+
+
+def test_packed_archives_and_broken_http_headers(spark):
+    """Made-up crawl records, each packed on its own as crawlers do; HTTP lengths are missing, wrong or no number."""
+    import gzip
+    import os
+
+    def record(name, kind, http, body):
+        block = f"HTTP/1.1 200 OK\r\n{http}\r\n".encode() + body
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: {len(block)}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
+
+    records = [("a", "response", "Content-Length: many\r\n", b"x" * 300_000), ("b", "response", "", b"<p>"),
+               ("c", "revisit", "Content-Length: 77\r\n", b""), ("d", "response", "Content-Length: 9\r\n", b"\r\n\r\nWARC/1.0\r\n"),
+               ("e", "revisit", "Content-Length: -\r\n", b"")]
+    folder = tempfile.mkdtemp(prefix="warc-")
+    with open(os.path.join(folder, "crawl.warc.gz"), "wb") as packed, open(os.path.join(folder, "crawl.warc"), "wb") as plain:
+        for r in records:
+            packed.write(gzip.compress(record(*r)))
+            plain.write(record(*r))
+    want = {(name, 77 if name == "c" else len(body), None if kind == "revisit" else body) for name, kind, _, body in records}
+    got = [(r["record_id"], r["payload_length"], None if r["payload"] is None else bytes(r["payload"])) for r in warc.read_warc(spark, folder).collect()]
+    assert len(got) == 2 * len(records) and set(got) == want
+    assert warc.read_warc(spark, folder).where("record_type = 'revisit'").count() == 4
