@@ -48,6 +48,8 @@ SLICE_BYTES = 16 << 20
 #: What may follow a word without changing the word's own ids.
 MARKS = ".,;:!?#$%&*"
 KEYS_PER_BUCKET = 3
+#: Whoever reads a shard from one end to the other asks the store for this many bytes at a time.
+READ_AHEAD = 4 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPELLING = {byte: name for name, byte in byte_alphabet().items()}
 
@@ -215,12 +217,17 @@ def _write_shards(folder: str, tokenizer: str, end_id: int):
 
 
 def file_positions(docs: DataFrame, name: str = "position") -> DataFrame:
-    """``docs``, which must come straight from files, plus each row's number in the order of the files and their rows."""
-    file = F.col("_metadata.file_path")
-    sizes = docs.select(file.alias("_file"), F.col("_metadata.row_index").alias("_row")).groupBy("_file").agg((F.max("_row") + 1).alias("_n"))
-    before = materialize(sizes.select("_file", (F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")).alias("_before")), "file_rows")
-    rows = docs.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row")).join(before, "_file")
-    return rows.select(*docs.columns, (F.col("_before") + F.col("_row")).alias(name))
+    """``docs``, which must come straight from files, plus each row's number in the order of the files and their rows.
+
+    Files are in order of the number that Spark gives them (``part-00012``), then of their paths.
+    """
+    path, row, before = (free_name(docs, c) for c in ("file", "row", "before"))
+    place = [F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(row)]
+    sizes = docs.select(*place).groupBy(path).agg((F.max(row) + 1).alias("n"))
+    number = F.regexp_extract(path, r"part-(\d+)[^/]*$", 1).try_cast("long")
+    earlier = F.sum("n").over(Window.orderBy(number, path)) - F.col("n")
+    starts = materialize(sizes.select(path, earlier.alias(before)), "file_rows")
+    return docs.select("*", *place).join(starts, path).select(*docs.columns, (F.col(before) + F.col(row)).alias(name))
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text",
@@ -238,9 +245,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_i
 
 
 class Shard:
-    """An open shard. The index is read at once, token ids when they are asked for."""
+    """An open shard. The index is read at once, token ids when they are asked for.
+
+    ``ahead`` is the least number of bytes to read at a time, for readers that go on to the next rows.
+    """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, ahead: int = 0) -> None:
+        self.ahead, self.held, self.held_at = ahead, b"", 0
         files, place = locate(path)
         self.file = files.open_input_file(place)
         size = self.file.size()
@@ -268,8 +279,11 @@ class Shard:
         """Token ids of a row, or of the rows from ``row`` up to ``to``."""
         first = int(self.ends[row - 1]) if row else 0
         last = int(self.ends[(row if to is None else to - 1)])
-        data = self.file.read_at((last - first) * self.width.itemsize, first * self.width.itemsize)
-        return np.frombuffer(data, self.width)
+        begin, end = first * self.width.itemsize, last * self.width.itemsize
+        if begin < self.held_at or end > self.held_at + len(self.held):
+            stop = min(max(end, begin + self.ahead), self.footer["ids"] * self.width.itemsize)
+            self.held, self.held_at = self.file.read_at(stop - begin, begin), begin
+        return np.frombuffer(self.held, self.width, last - first, begin - self.held_at)
 
 
 def read_documents(manifest: DataFrame) -> DataFrame:
@@ -277,7 +291,7 @@ def read_documents(manifest: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist()):
-                shard = Shard(path)
+                shard = Shard(path, READ_AHEAD)
                 first, count = shard.find(np.unique(shard.keys))
                 rows = np.concatenate([np.arange(shard.footer["unnamed"]), np.repeat(first - np.cumsum(count) + count, count)
                                        + np.arange(count.sum())]).astype(np.int64)

@@ -59,3 +59,18 @@ def test_files_can_keep_the_order_of_their_source(spark):
     got = t.write_in_file_order(docs, f"{folder}/ids", model()).orderBy("start").collect()
     order = [r["doc_id"] for r in t.file_positions(docs, "at").orderBy("at").collect()]
     assert [r["position"] for r in got] == list(range(100)) and [r["doc_id"] for r in got] == order
+
+
+def test_file_order_goes_by_number_and_column_names_are_free(spark):
+    """Files beyond number 99,999 have longer names; columns may be called what the operator needs itself."""
+    import shutil
+
+    folder = tempfile.mkdtemp(prefix="tokens-")
+    os.makedirs(f"{folder}/docs")
+    for number, first in ((99998, 0), (99999, 10), (100000, 20)):
+        spark.range(first, first + 10).selectExpr("id as doc_id", "concat('w', id) as text", "id as _file", "id as _row", "id as file",
+                                                  "id as row", "id as n", "id as before").coalesce(1).write.parquet(f"{folder}/{number}")
+        part = next(f for f in os.listdir(f"{folder}/{number}") if f.startswith("part-"))
+        shutil.copy(f"{folder}/{number}/{part}", f"{folder}/docs/part-{number:05d}-x.parquet")
+    got = t.write_in_file_order(spark.read.parquet(f"{folder}/docs"), f"{folder}/ids", model()).orderBy("start").collect()
+    assert [r["doc_id"] for r in got] == list(range(30))
