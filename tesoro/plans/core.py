@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from ..functions.money import TOTAL, money, money_sum
 from ..operators.dedup import distinct_transactions
 from ..operators.current_state import OUTPUT_COLUMNS, current_state, merge_into_state, read_state
 from ..operators.matching import match_one_to_one
+from ..operators.version_history import merge_into_history, read_history
 from ..session import fresh_dir, materialize, path_exists, work_root
 from ..sources.tables import ROW_ID, SCHEMAS, read_table
 
@@ -92,27 +94,33 @@ def batch_contents(movements: DataFrame) -> DataFrame:
                                              F.sum(F.xxhash64(*CORE_COLUMNS).cast("decimal(20,0)")).cast("string").alias("content"))
 
 
-def merge_core_batches(spark: SparkSession, movements: DataFrame, state_dir: str,
-                       batches_per_merge: int = 1) -> DataFrame:
-    """Apply posting batches in ascending batch_id to the current-state table and return its live rows.
+def apply_batches(spark: SparkSession, movements: DataFrame, table_dir: str, batches_per_merge: int,
+                  merge: Callable[[SparkSession, DataFrame, str], object]) -> None:
+    """Give posting batches to ``merge`` in ascending batch_id, to be added to the table in ``table_dir``.
 
     A batch is skipped if it was merged before with the same rows, so a stopped run resumes where it left off. A
     batch of which more has arrived since is merged again, and one that arrives after later ones is still applied;
     merging rows twice changes nothing. A merge may take several batches at once: the winning version is the same.
     """
-    seen, todo = _progress_dir(state_dir), batch_contents(movements)
+    seen, todo = _progress_dir(table_dir), batch_contents(movements)
     if path_exists(spark, seen):
         done = spark.read.schema(todo.schema).parquet(seen)
         todo = todo.join(done, [todo[c].eqNullSafe(done[c]) for c in todo.columns], "left_anti")
     batches = todo.orderBy("batch_id").collect()
-    if not batches and not path_exists(spark, state_dir):
-        merge_into_state(spark, movements, state_dir)
+    if not batches and not path_exists(spark, table_dir):
+        merge(spark, movements, table_dir)
     for i in range(0, len(batches), max(1, batches_per_merge)):
         chunk = batches[i:i + max(1, batches_per_merge)]
         own = F.col("batch_id").isin(*(r["batch_id"] for r in chunk if r["batch_id"] is not None))
         unnamed = any(r["batch_id"] is None for r in chunk)
-        merge_into_state(spark, movements.where(own | F.col("batch_id").isNull() if unnamed else own), state_dir)
+        merge(spark, movements.where(own | F.col("batch_id").isNull() if unnamed else own), table_dir)
         spark.createDataFrame(chunk, todo.schema).write.mode("append").parquet(seen)
+
+
+def merge_core_batches(spark: SparkSession, movements: DataFrame, state_dir: str,
+                       batches_per_merge: int = 1) -> DataFrame:
+    """Apply posting batches to the current-state table, as ``apply_batches`` does, and return its live rows."""
+    apply_batches(spark, movements, state_dir, batches_per_merge, merge_into_state)
     return read_state(spark, state_dir).select(*OUTPUT_COLUMNS)
 
 
@@ -139,6 +147,26 @@ FROM ({CURRENT_STATE_SQL}) WHERE op <> 'D'
 """
 
 
+def core_posting_history(spark: SparkSession, base_dir: str, history_dir: str | None = None, batches_per_merge: int = 48) -> DataFrame:
+    """Add the extract's batches to a history table that keeps every version of a posting and when it was the known one.
+
+    Auditors restore any past state with ``operators.version_history.known_at``.
+    """
+    history_dir = history_dir or fresh_dir(spark, "core_history")
+    apply_batches(spark, read_table(spark, base_dir, "core_movimientos"), history_dir, batches_per_merge, merge_into_history)
+    return read_history(spark, history_dir)
+
+
+CORE_POSTING_HISTORY_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER w AS version, MAX(ingested_at) OVER w AS known_from
+  FROM (SELECT DISTINCT ON (movement_seq) * FROM core_movimientos) WINDOW w AS (PARTITION BY transaction_id ORDER BY movement_seq))
+SELECT transaction_id, version, movement_seq, customer_id, posting_ts, amount, currency, status, op, narrative, batch_id, known_from,
+  LEAD(known_from) OVER (PARTITION BY transaction_id ORDER BY movement_seq) AS known_to
+FROM v
+"""
+
+
 def _warehouse_window(spark: SparkSession, base_dir: str, start: dt.date, end: dt.date) -> DataFrame:
     tx = read_table(spark, base_dir, "fact_transacciones").where(
         F.col("transaction_date").between(lit_date(start), lit_date(end)))
