@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..config import APPROVED
 from ..functions.dates import date_spine, lit_date, utc_date, yyyymmdd
 from ..functions.money import TOTAL, money, money_sum
 from ..operators.dedup import distinct_transactions
@@ -147,6 +148,57 @@ FROM ({CURRENT_STATE_SQL}) WHERE op <> 'D'
 """
 
 
+def state_by_batch(accepted: DataFrame, batches: DataFrame) -> DataFrame:
+    """(batch_id, state_rows, approved_amount) of the current state after each batch, held ones included.
+
+    A batch changes the state by the transactions whose latest version it brings. Only these changes are added up, so no
+    earlier state is built again.
+    """
+    latest = accepted.groupBy("transaction_id", "batch_id").agg(F.max(F.struct("movement_seq", "op", "status", money("amount").alias("amount"))).alias("v"))
+    so_far = Window.partitionBy("transaction_id").orderBy("batch_id")
+    moves = latest.withColumn("now", F.max("v").over(so_far)).withColumn("then", F.lag("now").over(so_far))
+    live = lambda v: F.coalesce((F.col(f"{v}.op") != "D").cast("long"), F.lit(0))
+    approved = lambda v: F.coalesce(F.when((F.col(f"{v}.op") != "D") & (F.col(f"{v}.status") == APPROVED), F.col(f"{v}.amount")), F.lit(0)).cast(TOTAL)
+    change = moves.groupBy("batch_id").agg(F.sum(live("now") - live("then")).alias("rows"), F.sum(approved("now") - approved("then")).alias("amount"))
+    upto = Window.orderBy("batch_id")  # one row per nightly batch
+    return batches.join(change, "batch_id", "left").select(
+        "batch_id", F.coalesce(F.sum("rows").over(upto), F.lit(0)).alias("state_rows"),
+        F.coalesce(F.sum("amount").over(upto), F.lit(0)).cast(TOTAL).alias("approved_amount"))
+
+
+def nightly_core_close(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_failed: float = 0.02,
+                       batches_per_merge: int = 48) -> DataFrame:
+    """Check every posting batch, hold back bad ones, merge the rest and report the state reached after each night.
+
+    ``out_dir`` receives ``state``, the current-state table; ``quarantine``, the failing rows of accepted batches; and
+    ``held``, the batches of which more than ``max_failed`` of the rows fail, whole. A rerun goes on where the last run
+    stopped and changes nothing that is done.
+    """
+    root = out_dir or fresh_dir(spark, "core_close")
+    checked = materialize(validate_movements(read_table(spark, base_dir, "core_movimientos", row_ids=True)), "checked_postings")
+    report = checked.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("valid")).alias("failed"))
+    report = materialize(report.withColumn("accepted", F.col("failed") / F.col("rows") <= max_failed), "batch_report")
+    of = lambda accepted: checked.join(F.broadcast(report.where(F.col("accepted") == accepted).select("batch_id")), "batch_id", "left_semi")
+    of(False).write.mode("overwrite").parquet(f"{root}/held")
+    of(True).where(~F.col("valid")).write.mode("overwrite").parquet(f"{root}/quarantine")
+    good = of(True).where("valid").select(*CORE_COLUMNS)
+    apply_batches(spark, good, f"{root}/state", batches_per_merge, merge_into_state)
+    return report.join(state_by_batch(good, report.select("batch_id")), "batch_id").select(
+        "batch_id", "rows", "failed", "accepted", "state_rows", "approved_amount")
+
+
+NIGHTLY_CORE_CLOSE_SQL = f"""
+WITH c AS ({VALIDATE_CORE_EXTRACT_SQL}),
+b AS (SELECT batch_id, COUNT(*) AS rows, COUNT(*) FILTER (NOT valid) AS failed, COUNT(*) FILTER (NOT valid) / COUNT(*) <= 0.02 AS accepted
+      FROM c GROUP BY 1),
+s AS (
+  SELECT b.batch_id, transaction_id, arg_max((op, status, CAST(amount AS DECIMAL(18,2))), movement_seq) AS v
+  FROM b JOIN c ON c.batch_id <= b.batch_id AND c.valid AND c.batch_id IN (SELECT batch_id FROM b WHERE accepted) GROUP BY 1, 2),
+t AS (SELECT batch_id, COUNT(*) AS n, SUM(v[3]) FILTER (v[2] = 'Aprobada') AS a FROM s WHERE v[1] <> 'D' GROUP BY 1)
+SELECT b.*, COALESCE(n, 0) AS state_rows, CAST(COALESCE(a, 0) AS DECIMAL(38,2)) AS approved_amount FROM b LEFT JOIN t USING (batch_id)
+"""
+
+
 def core_posting_history(spark: SparkSession, base_dir: str, history_dir: str | None = None, batches_per_merge: int = 48) -> DataFrame:
     """Add the extract's batches to a history table that keeps every version of a posting and when it was the known one.
 

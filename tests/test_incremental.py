@@ -243,3 +243,19 @@ def test_stored_tables_hold_nothing_but_their_rows(spark, sf001, moves):
     _land(spark, moves, f"{root}/in", [20260106, 20260110])
     cs.run_core_bronze(spark, f"{root}/in", f"{root}/bronze", f"{root}/cp")
     assert spark.read.parquet(f"{root}/bronze").count() == 5
+
+
+def test_nightly_close_holds_back_bad_batches_and_can_be_repeated(spark, tables):
+    """Made-up postings: half of the second batch fails, one of a hundred rows of the third does."""
+    write, base = tables
+    rows = [_mv(1, "T1", "I", "Aprobada", 10.0, 20260106), _mv(2, "T2", "I", "Aprobada", 5.0, 20260106),
+            _mv(3, "T1", "D", "Aprobada", 10.0, 20260107), _mv(4, "T3", "I", "Aprobada", -1.0, 20260107)]
+    rows += [_mv(10 + i, f"U{i}", "I", "Pendiente", 1.0, 20260108) for i in range(98)]
+    rows += [_mv(200, "T2", "U", "Aprobada", 7.5, 20260108), _mv(201, "T9", "I", "Aprobada", 0.0, 20260108)]
+    write("core_movimientos", rows)
+    for _ in range(2):
+        got = sorted((r["batch_id"], r["rows"], r["failed"], r["accepted"], r["state_rows"], float(r["approved_amount"]))
+                     for r in core.nightly_core_close(spark, base, f"{base}/close").collect())
+        assert got == [(20260106, 2, 0, True, 2, 15.0), (20260107, 2, 1, False, 2, 15.0), (20260108, 100, 1, True, 100, 17.5)]
+        count = {t: spark.read.parquet(f"{base}/close/{t}").count() for t in ("state", "held", "quarantine")}
+        assert count == {"state": 100, "held": 2, "quarantine": 1}
