@@ -151,22 +151,29 @@ def regions(prefix: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted rows into regions, each named by its tree and first class.
+    """Cut sorted rows into regions, each named by its tree and first class, and name the bucket of each row.
 
     A region may end early at the border of a batch or a partition; the other trees place its classes elsewhere.
+    A row whose neighbours share no bucket with it is alone there and left out; at a border its neighbour is not seen,
+    so it stays. Rows that are in no region have no ``first``.
     """
     for batch in batches:
+        if not batch.num_rows:
+            continue
         key = ts.equal_rows(batch.column("place"), 1 + 2 * DEPTH)
         ids = batch.column("id").to_numpy()
         equal = (key[1:, 1::2] == key[:-1, 1::2]) & (key[1:, 2::2] == key[:-1, 2::2])
         prefix = np.where(equal.all(axis=1), DEPTH, equal.argmin(axis=1))
         prefix[key[1:, 0] != key[:-1, 0]] = 0
-        runs = regions(np.append(0, prefix))
-        if runs:
-            at = np.concatenate([np.arange(a, b) for a, b in runs])
-            first = np.repeat([a for a, _ in runs], [b - a for a, b in runs])
-            yield pa.RecordBatch.from_arrays([pa.array(key[first, 0].astype(np.int32)), pa.array(ids[first]),
-                                              pa.array(ids[at])], names=["tree", "first", "id"])
+        first = np.full(len(ids), -1)
+        for a, b in regions(np.append(0, prefix)):
+            first[a:b] = a
+        close = np.concatenate([[True], prefix >= MIN_PREFIX, [True]])
+        at = np.flatnonzero(close[1:] | close[:-1])
+        first = first[at]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key[at, 0].astype(np.int32)), pa.array(ids[first], mask=first < 0), pa.array(ids[at]),
+             pa.array(list(map(bytes, key[at, :1 + 2 * MIN_PREFIX])), pa.binary())], names=["tree", "first", "id", "prefix"])
 
 
 def propose(low: np.ndarray, component: np.ndarray, partners: int, least: float) -> tuple[np.ndarray, np.ndarray]:
@@ -228,11 +235,9 @@ def _pairs(members: DataFrame, partners: int, least: float) -> DataFrame:
     return ordered.select("tree", "first", "id", "component", "signature").mapInArrow(run, "a long, b long").distinct()
 
 
-def _buckets(signed: DataFrame) -> DataFrame:
+def _buckets(places: DataFrame) -> DataFrame:
     """(bucket, id, size) of every class in each bucket that holds more than one; a bucket's name is a hash of its prefix."""
-    every = signed.mapInArrow(_orders, "place binary, id long").select(
-        F.xxhash64(F.substring("place", 1, 1 + 2 * MIN_PREFIX)).alias("bucket"), "id")
-    every = materialize(every, "bucket_places")
+    every = places.select(F.xxhash64("prefix").alias("bucket"), "id")
     sizes = every.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
     return materialize(every.join(sizes, "bucket"), "buckets")
 
@@ -331,8 +336,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
               .dropDuplicates(["set_key", "id"]).select("id", "signature"))
     ordered = (signed.mapInArrow(_orders, "place binary, id long").repartitionByRange("place")
                .sortWithinPartitions("place"))
-    members = materialize(ordered.mapInArrow(_members, "tree int, first long, id long"), "regions")
-    buckets = _buckets(signed)
+    places = materialize(ordered.mapInArrow(_members, "tree int, first long, id long, prefix binary"), "places")
+    members = places.where("first is not null").drop("prefix")
+    buckets = _buckets(places)
     low = F.substring("signature", 1, HASHES).alias("signature")
     signed = materialize(signed.join(buckets.select("id").distinct(), "id", "left_semi").select("id", low), "bucket_signatures")
     sets = materialize(_full_sets(source.join(signed.select("id"), "id", "left_semi"), size), "full_sets")
