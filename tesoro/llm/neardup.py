@@ -313,9 +313,13 @@ def _full_sets(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"))
+    """The pairs whose full shingle sets are similar enough.
+
+    Each end looks up its sets on its own, so a short list of pairs goes to the sets and only the sets of pairs move.
+    """
+    ends = [pairs.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(side)), end)
+            for end, side in (("a", "left"), ("b", "right"))]
+    both = ends[0].join(ends[1], ["a", "b"])
     both = both.select("a", "b", (F.size("left") + F.size("right")).alias("n"), F.size(F.array_intersect("left", "right")).alias("shared"))
     return both.where((F.col("shared") > 0) & (100 * F.col("shared") >= percent * (F.col("n") - F.col("shared")))).select("a", "b")
 
