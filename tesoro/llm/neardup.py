@@ -56,6 +56,8 @@ PARTNERS = 2
 #: A signature agrees on a share of its positions near the pair's similarity, with a standard deviation of 0.035 at
 #: 0.8; pairs more than 3 deviations below the wanted similarity are not plausible.
 SLACK = 0.12
+#: Positions of the filter that picks texts by id. Its bitmaps take 8 MB at most, however many ids there are.
+FILTER_BITS = 1 << 26
 
 _FACTORS = np.random.default_rng(41).integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
 _ORDERS = np.stack([np.random.default_rng(1000 + t).permutation(HASHES)[:DEPTH] for t in range(TREES)])
@@ -298,6 +300,22 @@ def _rare_pairs(buckets: DataFrame, crowd: DataFrame, sets: DataFrame, labels: D
             .select(F.least("id", "id_").alias("a"), F.greatest("id", "id_").alias("b")).distinct())
 
 
+def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``ids``, and few others.
+
+    Ids are hashed to positions of a bitmap of fixed size, which goes to the texts, so texts are not shuffled for this.
+    With more ids than positions the filter lets most texts pass.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    part, bit = (F.expr(f"bitmap_{x}(place)") for x in ("bucket_number", "bit_position"))
+    bitmaps = ids.select(place.alias("place")).groupBy(part.alias("part")).agg(
+        F.bitmap_construct_agg(F.expr("bitmap_bit_position(place)")).alias("bits"))
+    placed = texts.withColumn("place", place).withColumns({"part": part, "bit": bit})
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    there = F.expr("cast(shiftleft(1, cast(bit % 8 as int)) as int)")
+    return placed.join(F.broadcast(bitmaps), "part").where(byte.bitwiseAND(there) != 0).select(texts.columns)
+
+
 def _full_sets(texts: DataFrame, size: int) -> DataFrame:
     """(id, shingles): the hashes of all distinct shingles of each text."""
     def make():
@@ -345,7 +363,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     buckets = _buckets(places)
     low = F.substring("signature", 1, HASHES).alias("signature")
     signed = materialize(signed.join(buckets.select("id").distinct(), "id", "left_semi").select("id", low), "bucket_signatures")
-    sets = materialize(_full_sets(source.join(signed.select("id"), "id", "left_semi"), size), "full_sets")
+    sets = materialize(_full_sets(_likely(source, signed).join(signed.select("id"), "id", "left_semi"), size), "full_sets")
 
     least = percent / 100 - SLACK
     alone = signed.select("id", F.col("id").alias("component"), "signature")
