@@ -33,6 +33,21 @@ def normalize_name(names: pd.Series) -> pd.Series:
     return names.map(normalize_name_value, na_action="ignore")
 
 
+def name_key_value(s: str | None) -> str | None:
+    """The words of a name without accents, case and punctuation, in binary order with one space between them."""
+    if s is None:
+        return None
+    kept = "".join(c for c in unicodedata.normalize("NFD", s) if unicodedata.category(c)[0] != "M").lower()
+    kept = "".join(c if c.isalpha() or c.isdecimal() else " " for c in kept)
+    return " ".join(sorted(kept.split()))
+
+
+@pandas_udf(StringType())
+def name_key(names: pd.Series) -> pd.Series:
+    """Arrow-batched ``name_key_value``."""
+    return names.map(name_key_value, na_action="ignore")
+
+
 def canonical_form(c, domain: Sequence[str]) -> Column:
     """The domain value canonically equal (Unicode NFC/NFD alike) to the value, else the value.
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ..config import APPROVED
 from ..functions.dates import day_number
 from ..functions.money import money_sum
+from ..functions.text import name_key
 from ..operators.dedup import distinct_transactions, resolve_customers
+from ..operators.near_strings import near_strings
 from ..sources.tables import read_table
 
 REPORTING_THRESHOLD = 10000.0
@@ -113,3 +115,16 @@ def aml_alert_triage(spark: SparkSession, base_dir: str) -> DataFrame:
         "customer_id", F.coalesce("spike_alerts", F.lit(0)).cast("bigint").alias("spike_alerts"),
         F.coalesce("structuring_alerts", F.lit(0)).cast("bigint").alias("structuring_alerts"),
         "segment", "country_code", "risk_profile", "kyc_status")
+
+
+def screen_names(customers: DataFrame, watch_list: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Customers whose name is within ``max_edits`` typing errors of a name on the watch list.
+
+    Both tables have ``customer_name``. Names are compared by key, so case, accents, punctuation and the
+    order of words do not matter; names without a letter or digit match nothing. One row per ``customer_id``
+    and ``listed_key``, with the fewest ``edits`` over all names of the customer.
+    """
+    named = customers.select("customer_id", name_key("customer_name").alias("text")).where("text != ''").distinct()
+    listed = watch_list.select(name_key("customer_name").alias("text")).where("text != ''")
+    near = near_strings(named, listed, max_edits).withColumnRenamed("left_text", "text")
+    return named.join(near, "text").groupBy("customer_id", F.col("right_text").alias("listed_key")).agg(F.min("edits").alias("edits"))
