@@ -363,7 +363,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     buckets = _buckets(places)
     low = F.substring("signature", 1, HASHES).alias("signature")
     signed = materialize(signed.join(buckets.select("id").distinct(), "id", "left_semi").select("id", low), "bucket_signatures")
-    sets = materialize(_full_sets(_likely(source, signed).join(signed.select("id"), "id", "left_semi"), size), "full_sets")
+    sets = materialize(_full_sets(_likely(source, signed), size), "full_sets")
 
     least = percent / 100 - SLACK
     alone = signed.select("id", F.col("id").alias("component"), "signature")
