@@ -44,8 +44,12 @@ def near_strings(left: DataFrame, right: DataFrame, max_edits: int = 2) -> DataF
 
     def forms(texts: DataFrame, name: str, first: str, second: str) -> DataFrame:
         every = F.expr(f"array_distinct(concat({_forms(first, 0)}, {_forms(second, 1)}))")
-        return texts.select("text").where("text is not null").distinct().select(F.col("text").alias(name), F.explode(every).alias("form"))
+        # A short list of texts makes a long one of forms, so the texts are dealt over all partitions first.
+        dealt = texts.select("text").where("text is not null").repartition(partitions, "text").distinct()
+        return dealt.select(F.col("text").alias(name), F.explode(every).alias("form"))
 
-    pairs = forms(left, "left_text", heads, tails).join(forms(right, "right_text", *halves), "form")
+    # The planner takes the forms to be as small as their texts; only the hint keeps it from a broadcast of all of them.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = forms(left, "left_text", heads, tails).hint("merge").join(forms(right, "right_text", *halves), "form")
     near = pairs.where(F.abs(F.length("left_text") - F.length("right_text")) <= k).select("left_text", "right_text").distinct()
     return near.withColumn("edits", F.levenshtein("left_text", "right_text", k).cast("bigint")).where("edits >= 0")

@@ -16,6 +16,7 @@ from ..functions.money import money_sum
 from ..functions.text import name_key
 from ..operators.dedup import distinct_transactions, resolve_customers
 from ..operators.near_strings import near_strings
+from ..session import materialize
 from ..sources.tables import read_table
 
 REPORTING_THRESHOLD = 10000.0
@@ -122,9 +123,11 @@ def screen_names(customers: DataFrame, watch_list: DataFrame, max_edits: int = 2
 
     Both tables have ``customer_name``. Names are compared by key, so case, accents, punctuation and the
     order of words do not matter; names without a letter or digit match nothing. One row per ``customer_id``
-    and ``listed_key``, with the fewest ``edits`` over all names of the customer.
+    and ``listed_key``, with the fewest ``edits`` over all names of the customer. The keys are stored first, as
+    they are read more than once.
     """
-    named = customers.select("customer_id", name_key("customer_name").alias("text")).where("text != ''").distinct()
-    listed = watch_list.select(name_key("customer_name").alias("text")).where("text != ''")
+    key = name_key("customer_name").alias("text")
+    named = materialize(customers.select("customer_id", key).distinct(), "name_keys").where("text != ''")
+    listed = materialize(watch_list.select(key).distinct(), "listed_keys").where("text != ''")
     near = near_strings(named, listed, max_edits).withColumnRenamed("left_text", "text")
-    return named.join(near, "text").groupBy("customer_id", F.col("right_text").alias("listed_key")).agg(F.min("edits").alias("edits"))
+    return named.hint("merge").join(near, "text").groupBy("customer_id", F.col("right_text").alias("listed_key")).agg(F.min("edits").alias("edits"))

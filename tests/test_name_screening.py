@@ -34,6 +34,13 @@ def test_too_many_edits_are_refused(spark):
         near_strings(spark.range(0), spark.range(0), 4)
 
 
+def test_forms_and_customers_are_not_broadcast(spark, capsys):
+    # Names made up for this test.
+    names = spark.createDataFrame([("1", "Ana García"), ("2", "Luis Pérez")], "customer_id string, customer_name string")
+    screen_names(names, names).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_screening_ignores_case_accents_and_word_order(spark):
     # Names made up for this test.
     customers = spark.createDataFrame([("1", "  GARCÍA, Ana"), ("1", "Ana Garcja"), ("2", "Ana Gracia"), ("3", "Luis Pérez"),
