@@ -289,6 +289,9 @@ def refresh_gold(spark: SparkSession, transactions: DataFrame, customers: DataFr
     every transaction of a changed customer are recomputed too. The gold table
     is partitioned by month and written with dynamic partition overwrite, so a
     rerun rewrites the same months with the same rows.
+
+    The rows of these months are stored first, as cleansing reads them several
+    times. Files without a date between the first and the last month are skipped.
     """
     months = batch.where(F.col("transaction_date").isNotNull()).select(month_start("transaction_date").alias("month"))
     if changed_customers is not None:
@@ -297,8 +300,10 @@ def refresh_gold(spark: SparkSession, transactions: DataFrame, customers: DataFr
                                     .where(F.col("transaction_date").isNotNull())
                                     .select(month_start("transaction_date").alias("month")))
     months = materialize(months.distinct(), "gold_months")
-    scoped = with_row_id(transactions).withColumn("_m", month_start("transaction_date")).join(
-        F.broadcast(months.withColumnRenamed("month", "_m")), "_m", "left_semi").drop("_m")
+    first, last = months.agg(F.min("month"), F.add_months(F.max("month"), 1)).first()
+    near = (F.col("transaction_date") >= F.lit(first)) & (F.col("transaction_date") < F.lit(last))
+    scoped = materialize(with_row_id(transactions).where(near).withColumn("_m", month_start("transaction_date")).join(
+        F.broadcast(months.withColumnRenamed("month", "_m")), "_m", "left_semi").drop("_m"), "gold_source")
     clean_tx = _clean(silver_transactions(scoped, customers))
     clean_customers = _clean(silver_customers(with_row_id(customers)))
     write_gold(gold_activity(clean_tx, clean_customers), months, gold_dir)

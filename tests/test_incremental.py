@@ -182,6 +182,16 @@ def test_stream_totals_follow_a_moved_posting(spark, moves):
     assert days == {dt.date(2026, 1, 7): 1, dt.date(2026, 1, 9): 1}
 
 
+def test_gold_refresh_cleanses_stored_rows_of_touched_months(spark, sf001, monkeypatch):
+    tx, customers = read_table(spark, sf001, "fact_transacciones"), read_table(spark, sf001, "dim_clientes", row_ids=True)
+    march = tx.where(F.trunc("transaction_date", "month") == F.lit(dt.date(2025, 3, 1)))
+    given, cleanse = [], medallion.silver_transactions
+    monkeypatch.setattr(medallion, "silver_transactions", lambda rows, known: given.append(rows) or cleanse(rows, known))
+    medallion.refresh_gold(spark, tx, customers, f"{_new_dir()}/gold", march)
+    assert not set(given[0].inputFiles()) & set(tx.inputFiles())
+    assert given[0].count() == march.count()
+
+
 def test_emptied_days_months_and_batches_lose_their_rows(spark, sf001):
     root = _new_dir()
     tx, customers = read_table(spark, sf001, "fact_transacciones"), read_table(spark, sf001, "dim_clientes", row_ids=True)
