@@ -40,7 +40,8 @@ def test_hot_customers_take_a_broadcast_path(spark, sf001):
     assert "Union" in plan and "BroadcastHashJoin" in plan
 
 
-@pytest.mark.parametrize("job", [aml.aml_alerts_structuring], ids=["aml_alerts_structuring"])
+@pytest.mark.parametrize("job", [activity.channel_mix_monthly, aml.aml_alerts_structuring],
+                         ids=["channel_mix_monthly", "aml_alerts_structuring"])
 def test_scanning_tasks_hold_no_distinct_rows(spark, sf001, job):
     below_first_shuffle = _plan(job(spark, sf001)).split("\n\n")[0].rsplit("Exchange", 1)[1]
     assert "Scan" in below_first_shuffle and "HashAggregate" not in below_first_shuffle
