@@ -42,9 +42,9 @@ from .textscan import mix
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 #: Distinct words whose ids a Python worker remembers at once.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 #: Bytes of text that are cut into words at once.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 #: What may follow a word without changing the word's own ids.
 MARKS = ".,;:!?#$%&*"
 KEYS_PER_BUCKET = 3
@@ -146,8 +146,9 @@ class Encoder(dict):
         if not self.by_word:
             return [np.array(e.ids, self.width).tobytes()
                     for e in self.model.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-        if len(self) > REMEMBERED:
-            self.clear()
+        if len(self) > REMEMBERED:  # common words came first, so the latest are forgotten
+            for word in list(self)[REMEMBERED // 2:]:
+                del self[word]
         split = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "), " ")
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -193,6 +194,8 @@ def _write_shards(folder: str, tokenizer: str, end_id: int):
                     for ids in encoder.encode(part):
                         out.write(ids + end)
                         sizes.append(len(ids) // encoder.width.itemsize + 1)
+                    # The worker stays for later tasks, which need this memory.
+                    pa.default_memory_pool().release_unused()
             key = pa.chunked_array(keys, pa.int64())
             unnamed = key.null_count
             named = key.slice(unnamed).to_numpy()

@@ -6,6 +6,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
 from tesoro.llm import tokenfiles as t
 
@@ -52,6 +53,17 @@ def test_files_hold_the_ids_of_whole_texts(spark):
     assert t.read_documents(t.write_tokens(frame.limit(0), folder, model())).count() == 0
 
 
+def test_an_encoder_remembers_common_words_and_few_rare_ones():
+    encoder = t.Encoder(model())
+    whole = {}
+    for first in range(0, 450_000, 150_000):
+        rare = ["".join(chr(97 + k // 26**i % 26) for i in range(4)) for k in range(first, first + 150_000)]
+        whole[first], _ = encoder.encode(pa.array(["often " + " ".join(rare), ""]))
+    assert "often" in encoder and len(encoder) < 400_000
+    encoder.clear()
+    assert encoder.encode(pa.array(["often " + " ".join(rare)])) == [whole[first]]
+
+
 def test_files_can_keep_the_order_of_their_source(spark):
     folder = tempfile.mkdtemp(prefix="tokens-")
     spark.range(100).selectExpr("999 - id as doc_id", "concat('w', id) as text", "1 as position").repartition(3).write.parquet(f"{folder}/docs")
