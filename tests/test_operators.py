@@ -4,6 +4,7 @@ import random
 
 from tesoro.operators.auc import grouped_auc
 from tesoro.operators.components import connected_labels
+from tesoro.operators.dedup import distinct_transactions
 from tesoro.operators.knn import nearest_neighbours
 from tesoro.plans import entities
 
@@ -116,3 +117,14 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
     expected = {n: 0 for n in order} | {n: 9000 for n in range(9000, 9301)}
     assert got == expected
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_distinct_transactions_bound_the_rows_of_a_task(spark):
+    from pyspark.sql import functions as F
+
+    tx = spark.range(4000).selectExpr("concat('T', id % 2000) as transaction_id", "id % 2000 % 3 as channel", "id as other")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    once = distinct_transactions(tx, ["channel"], task_rows=4000 // (10 * partitions))
+    tasks = once.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 5 * partitions and sum(r["count"] for r in tasks) == 2000
+    assert {tuple(r) for r in once.collect()} == {(f"T{i}", i % 3) for i in range(2000)}
